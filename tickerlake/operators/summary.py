@@ -64,7 +64,7 @@ def apply_per_symbol(bars: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame]
     Spark hash-partitions the bars on the symbol and hands each task whole
     symbols as pandas frames (a daily series is bounded by the calendar).
     """
-    st = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+    st = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return emit(bars, fn, st)
 
 

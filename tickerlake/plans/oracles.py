@@ -2,9 +2,195 @@
 
 Each constant is named for what it computes; the tests run it over the same
 Parquet tables (registered as views under their table names) and compare the
-rows with the Spark job's output.
+rows with the Spark job's output.  The SQL is deliberately naive (one window
+per average, no pruning): it states the definition, not a plan.
 """
 
 from __future__ import annotations
 
-ORACLES: dict[str, str] = {}
+# Latest fetch per (symbol, session), NaN close as null.
+_MERGED = """
+merged AS (
+  SELECT symbol, time, open, high, low,
+         CASE WHEN isnan(close) THEN NULL ELSE close END AS close, volume, fetched_at
+  FROM bars
+  QUALIFY row_number() OVER (PARTITION BY symbol, time ORDER BY fetched_at DESC) = 1
+)"""
+
+# Stock universe: HOSE stocks (case-insensitive, untrimmed) with three-letter codes.
+_UNIVERSE = """
+universe AS (
+  SELECT symbol FROM listing
+  WHERE upper(exchange) = 'HOSE' AND lower(type) = 'stock' AND regexp_full_match(symbol, '\\p{L}{3}')
+)"""
+
+
+# Prices compared as the decimals they print as (shortest round-trip text), not as binary fractions.
+_DEC = "CAST(CAST(close AS VARCHAR) AS DECIMAL(38,18))"
+
+
+def _ma(n: int) -> str:
+    return (f"CASE WHEN count(close) OVER w{n} = {n} THEN avg(close) OVER w{n} END AS ma{n}, "
+            f"coalesce(count(close) OVER w{n} = {n} AND {_DEC} * {n} > "
+            f"sum({_DEC}) OVER w{n}, false) AS above{n}")
+
+
+_WINDOWS = ", ".join(f"w{n} AS (PARTITION BY symbol ORDER BY time ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+                     for n in (10, 20, 50, 200))
+
+_FLAGGED = f"""
+flagged AS (
+  SELECT symbol, time, close, {", ".join(_ma(n) for n in (10, 20, 50, 200))}
+  FROM panel
+  WINDOW {_WINDOWS}
+)"""
+
+_COUNTS = """
+counts AS (
+  SELECT time, count(*) AS total_stocks,
+         count(ma10) AS valid_ma10, count(ma20) AS valid_ma20, count(ma50) AS valid_ma50, count(ma200) AS valid_ma200,
+         count(*) FILTER (WHERE above10) AS gt_ma10, count(*) FILTER (WHERE above20) AS gt_ma20,
+         count(*) FILTER (WHERE above50) AS gt_ma50, count(*) FILTER (WHERE above200) AS gt_ma200
+  FROM flagged GROUP BY time
+)"""
+
+
+def _pct(n: int) -> str:
+    return f"CASE WHEN valid_ma{n} = 0 THEN 0.0 ELSE 100.0 * gt_ma{n} / valid_ma{n} END AS pct_ma{n}"
+
+
+_BREADTH = f"""
+breadth AS (
+  SELECT *, {", ".join(_pct(n) for n in (10, 20, 50, 200))} FROM counts
+)"""
+
+_INDEX = """
+idx AS (SELECT DISTINCT time, close AS index_close FROM index_bars WHERE index_code = 'XALLIDX')"""
+
+UNIVERSE_SYMBOLS = f"WITH {_UNIVERSE.strip()} SELECT symbol FROM universe"
+
+LATEST_BAR_PER_SESSION = f"WITH {_MERGED.strip()} SELECT symbol, time, open, high, low, close, volume, fetched_at FROM merged"
+
+MOVING_AVERAGES = f"""WITH {_MERGED.strip()}, panel AS (SELECT * FROM merged), {_FLAGGED.strip()}
+SELECT symbol, time, close, ma10, ma20, ma50, ma200 FROM flagged"""
+
+ABOVE_AVERAGE_FLAGS = f"""WITH {_MERGED.strip()}, panel AS (SELECT * FROM merged), {_FLAGGED.strip()}
+SELECT symbol, time, above10, above20, above50, above200 FROM flagged"""
+
+_UNIVERSE_PANEL = f"""{_MERGED.strip()}, {_UNIVERSE.strip()},
+panel AS (SELECT * FROM merged WHERE symbol IN (SELECT symbol FROM universe)), {_FLAGGED.strip()}, {_COUNTS.strip()}"""
+
+BREADTH_COUNTS = f"WITH {_UNIVERSE_PANEL} SELECT * FROM counts"
+
+MARKET_BREADTH = f"WITH {_UNIVERSE_PANEL}, {_BREADTH.strip()} SELECT * FROM breadth"
+
+INDEX_CLOSE = f"WITH {_INDEX.strip()} SELECT time, index_close FROM idx"
+
+_BREADTH_COLUMNS = ("total_stocks, valid_ma10, valid_ma20, valid_ma50, valid_ma200, gt_ma10, gt_ma20, gt_ma50, "
+                    "gt_ma200, pct_ma10, pct_ma20, pct_ma50, pct_ma200")
+
+BREADTH_WITH_INDEX = f"""WITH {_UNIVERSE_PANEL}, {_BREADTH.strip()}, {_INDEX.strip()}
+SELECT b.time, i.index_close, {_BREADTH_COLUMNS} FROM breadth b JOIN idx i ON b.time = i.time"""
+
+BREADTH_REPORT = f"""WITH {_UNIVERSE_PANEL}, {_BREADTH.strip()}, {_INDEX.strip()}
+SELECT b.time, i.index_close, pct_ma10, pct_ma20, pct_ma50, pct_ma200
+FROM breadth b JOIN idx i ON b.time = i.time WHERE b.time >= DATE '2021-06-25' ORDER BY b.time"""
+
+COLLECT_PANEL = f"""WITH {_MERGED.strip()}, {_UNIVERSE.strip()}
+SELECT symbol, time, open, high, low, close, volume FROM merged
+WHERE symbol IN (SELECT symbol FROM universe) AND time BETWEEN DATE '2020-06-25' AND DATE '2025-12-31'"""
+
+INCREMENTAL_START = """
+SELECT coalesce(max(time) - INTERVAL 7 DAY, DATE '2020-06-25')::DATE AS start_date
+FROM bars WHERE fetched_at < TIMESTAMPTZ '2025-07-02 00:00:00+00'"""
+
+ADVANCE_DECLINE = f"""WITH {_MERGED.strip()},
+d AS (SELECT time, close, lag(close) OVER (PARTITION BY symbol ORDER BY time) AS pc FROM merged),
+s AS (SELECT time, count(*) FILTER (WHERE close > pc) AS advancing, count(*) FILTER (WHERE close < pc) AS declining,
+             count(*) FILTER (WHERE close = pc) AS unchanged FROM d GROUP BY time)
+SELECT time, advancing, declining, unchanged,
+       CAST(sum(advancing - declining) OVER (ORDER BY time) AS BIGINT) AS ad_line FROM s"""
+
+DAILY_RETURNS = f"""WITH {_MERGED.strip()},
+d AS (SELECT symbol, time, close, lag(close) OVER (PARTITION BY symbol ORDER BY time) AS pc FROM merged)
+SELECT symbol, time, close, close - pc AS diff, CASE WHEN pc = 0 THEN NULL ELSE close / pc - 1 END AS pct FROM d"""
+
+CHANGE_BUCKETS = f"""WITH {_MERGED.strip()},
+d AS (SELECT time, 100 * (close / lag(close) OVER (PARTITION BY symbol ORDER BY time) - 1) AS pct FROM merged),
+b AS (SELECT time, CASE WHEN pct > -10 AND pct <= -2 THEN '(-10,-2]' WHEN pct > -2 AND pct <= 0 THEN '(-2,0]'
+                        WHEN pct > 0 AND pct <= 2 THEN '(0,2]' WHEN pct > 2 AND pct <= 10 THEN '(2,10]' END AS bucket
+      FROM d WHERE pct IS NOT NULL AND NOT isnan(pct) AND isfinite(pct))
+SELECT time, bucket, count(*) AS stocks FROM b WHERE bucket IS NOT NULL GROUP BY time, bucket"""
+
+DRAWDOWN = f"""WITH {_MERGED.strip()},
+p AS (SELECT symbol, time, close, max(close) OVER (PARTITION BY symbol ORDER BY time
+                                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+      FROM merged WHERE close IS NOT NULL),
+d AS (SELECT symbol, time, (close - peak) / peak AS drawdown FROM p)
+SELECT symbol, time, drawdown, min(drawdown) OVER (PARTITION BY symbol ORDER BY time
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS max_drawdown
+FROM d"""
+
+SESSION_STATS = """
+WITH t AS (SELECT DISTINCT id, symbol, time, price, volume FROM ticks),
+s AS (SELECT symbol, CAST(timezone('UTC', time) + INTERVAL 7 HOUR AS DATE) AS session_date,
+             arg_min(price, (time, id)) AS open, max(price) AS high, min(price) AS low,
+             arg_max(price, (time, id)) AS last, sum(price * volume) / sum(volume) AS vwap,
+             CAST(sum(volume) AS BIGINT) AS volume, sum(price * volume * 1000) AS value, count(*) AS trades
+      FROM t GROUP BY ALL)
+SELECT symbol, session_date, open, high, low, last,
+       last - lag(last) OVER (PARTITION BY symbol ORDER BY session_date) AS change, vwap, volume, value, trades
+FROM s"""
+
+NET_FLOW_BY_SYMBOL = """
+WITH f AS (SELECT DISTINCT * FROM flows)
+SELECT 'symbol' AS level, symbol AS group_key, trading_date, investor,
+       CAST(sum(coalesce(buy_vol, 0)) AS BIGINT) AS buy_vol, CAST(sum(coalesce(sell_vol, 0)) AS BIGINT) AS sell_vol,
+       CAST(sum(coalesce(buy_vol, 0)) - sum(coalesce(sell_vol, 0)) AS BIGINT) AS net_vol,
+       sum(coalesce(buy_val, 0)) AS buy_val, sum(coalesce(sell_val, 0)) AS sell_val,
+       sum(coalesce(buy_val, 0)) - sum(coalesce(sell_val, 0)) AS net_val
+FROM f GROUP BY ALL"""
+
+EXCHANGE_SESSIONS = f"""WITH {_MERGED.strip()},
+d AS (SELECT m.*, upper(trim(l.exchange)) AS exchange,
+             100 * (close / lag(close) OVER (PARTITION BY m.symbol ORDER BY time) - 1) AS pct
+      FROM merged m JOIN listing l ON m.symbol = l.symbol)
+SELECT exchange, time, sum(close * volume * 1000) FILTER (WHERE close IS NOT NULL) AS value,
+       CAST(sum(volume) AS BIGINT) AS volume, count(*) AS symbols, avg(pct) AS mean_pct_change
+FROM d WHERE exchange IS NOT NULL GROUP BY exchange, time"""
+
+SITEMAP_DECLARATIONS = """
+WITH lines AS (SELECT source, unnest(string_split(replace(body, chr(13), ''), chr(10))) AS line
+               FROM feed_docs WHERE kind = 'robots')
+SELECT DISTINCT source, trim(substr(ltrim(line, ' ' || chr(9)), 9)) AS url FROM lines
+WHERE lower(ltrim(line, ' ' || chr(9))) LIKE 'sitemap:%' AND trim(substr(ltrim(line, ' ' || chr(9)), 9)) <> ''"""
+
+FUND_NAV_POINTS = """
+WITH p AS (SELECT short_name, fund_type, management_fee, unnest(nav_history) AS h,
+                  generate_subscripts(nav_history, 1) AS pos FROM funds)
+SELECT short_name, h.date AS date, arg_max(h.nav, pos) AS nav, any_value(fund_type) AS fund_type,
+       any_value(management_fee) AS management_fee
+FROM p WHERE h.nav IS NOT NULL AND NOT isnan(h.nav) GROUP BY short_name, h.date"""
+
+ORACLES: dict[str, str] = {
+    "universe_filter": UNIVERSE_SYMBOLS,
+    "upsert_bars": LATEST_BAR_PER_SESSION,
+    "moving_averages": MOVING_AVERAGES,
+    "above_ma_flags": ABOVE_AVERAGE_FLAGS,
+    "breadth_counts": BREADTH_COUNTS,
+    "market_breadth": MARKET_BREADTH,
+    "index_series": INDEX_CLOSE,
+    "breadth_with_index": BREADTH_WITH_INDEX,
+    "breadth_report": BREADTH_REPORT,
+    "collect_panel": COLLECT_PANEL,
+    "incremental_start": INCREMENTAL_START,
+    "advance_decline": ADVANCE_DECLINE,
+    "returns": DAILY_RETURNS,
+    "change_distribution": CHANGE_BUCKETS,
+    "drawdown": DRAWDOWN,
+    "session_stats": SESSION_STATS,
+    "net_flow": NET_FLOW_BY_SYMBOL,
+    "exchange_summary": EXCHANGE_SESSIONS,
+    "sitemap_links": SITEMAP_DECLARATIONS,
+    "fund_nav_panel": FUND_NAV_POINTS,
+}
