@@ -1,0 +1,21 @@
+"""Derivative metrics on small built contract terms (the market tables carry no futures or warrant terms)."""
+
+from __future__ import annotations
+
+import pytest
+
+from tickerlake.operators.fundamentals import derivative_metrics
+
+
+def test_basis_break_even_and_intrinsic(spark):
+    # Made-up contract terms and spot prices for the test.
+    terms = spark.createDataFrame(
+        [("F1", "future", "IDX", 1250.0, None, None), ("CW1", "warrant", "ABC", 2.0, 20.0, 2.0),
+         ("CW2", "warrant", "ABC", 1.0, 30.0, 4.0), ("CW3", "warrant", "NOP", 1.0, 10.0, 1.0)],
+        "symbol string, kind string, underlying string, price double, strike double, ratio double")
+    spot = spark.createDataFrame([("IDX", 1240.5), ("ABC", 26.0)], "underlying string, spot double")
+    got = {r.symbol: r for r in derivative_metrics(terms, spot).collect()}
+    assert got["F1"].basis == pytest.approx(9.5) and got["F1"].break_even is None
+    assert got["CW1"].break_even == pytest.approx(24.0) and got["CW1"].intrinsic == pytest.approx(3.0)
+    assert got["CW2"].intrinsic == 0.0
+    assert got["CW3"].spot is None and got["CW3"].intrinsic is None

@@ -1,4 +1,4 @@
-"""Per-symbol summary cards, user functions over each symbol's series, and derivative metrics."""
+"""Per-symbol summary cards and user functions over each symbol's series."""
 
 from __future__ import annotations
 
@@ -80,23 +80,3 @@ def new_closing_highs(pdf: pd.DataFrame, lookback: int = 252) -> pd.DataFrame:
     out["prior_high"] = prior[hit]
     return out
 
-
-def derivative_metrics(contracts: DataFrame, underlying: DataFrame) -> DataFrame:
-    """Futures basis and covered-warrant break-even and intrinsic value against the underlying close.
-
-    ``contracts``: code, kind ('future' or 'warrant'), underlying, time, price,
-    and for warrants strike and ratio (underlying shares per warrant are
-    1 / ratio).  ``underlying``: symbol, time, close.  Basis = future price -
-    spot; break-even = strike + price * ratio; intrinsic = max(spot - strike,
-    0) / ratio.
-    """
-    spot = underlying.select(C("symbol").alias("underlying"), "time", C("close").alias("spot"))
-    j = contracts.join(spot, ["underlying", "time"], "left")
-    is_future, is_warrant = C("kind") == "future", C("kind") == "warrant"
-    return j.select(
-        "code", "kind", "underlying", "time", "price", "spot",
-        F.when(is_future, C("price") - C("spot")).alias("basis"),
-        F.when(is_future, F.try_divide(C("price") - C("spot"), C("spot")) * 100.0).alias("basis_pct"),
-        F.when(is_warrant, C("strike") + C("price") * C("ratio")).alias("break_even"),
-        F.when(is_warrant, F.try_divide(F.greatest(C("spot") - C("strike"), F.lit(0.0)), C("ratio"))).alias("intrinsic"),
-    )
