@@ -70,3 +70,29 @@ def test_macd(spark, folder):
         rows += list(zip([sym] * len(c), g["time"], m, s, h))
     want = pd.DataFrame(rows, columns=["symbol", "time", "macd", "signal", "hist"])
     assert_same_rows(indicators.macd(spark, folder).toPandas(), want, rel=1e-9, abs_=1e-9)
+
+
+def test_beta_alpha_matches_least_squares(spark, folder):
+    closes = merged_closes(folder)
+    idx = pd.read_parquet(f"{folder}/index_bars.parquet")
+    idx = idx[idx["index_code"] == "XALLIDX"].drop_duplicates("time").sort_values("time")
+    idx = idx.assign(ir=idx["close"] / idx["close"].shift(1) - 1)[["time", "ir"]]
+    closes = closes.assign(r=closes.groupby("symbol")["close"].transform(lambda c: c / c.shift(1) - 1))
+    pairs = closes.merge(idx, on="time").dropna(subset=["r", "ir"]).sort_values(["symbol", "time"])
+    rows = []
+    for sym, g in pairs.groupby("symbol"):
+        x, y = g["ir"].to_numpy(), g["r"].to_numpy()
+
+        def fit(xs, ys):
+            vx = ((xs - xs.mean()) ** 2).mean()
+            if vx == 0:
+                return None, None
+            b = ((xs - xs.mean()) * (ys - ys.mean())).mean() / vx
+            return b, ys.mean() - b * xs.mean()
+        b_all, a_all = fit(x, y)
+        for i, t in enumerate(g["time"]):
+            b, a = fit(x[i - 251:i + 1], y[i - 251:i + 1]) if i >= 251 else (None, None)
+            rows.append((sym, t, b, a, b_all, a_all))
+    want = pd.DataFrame(rows, columns=["symbol", "time", "beta_252", "alpha_252", "beta_all", "alpha_all"])
+    from tickerlake.plans import risk
+    assert_same_rows(risk.beta_alpha(spark, folder).toPandas(), want, rel=1e-6, abs_=1e-9)

@@ -67,24 +67,6 @@ def rolling_var(x: Column | str, n: int, key="symbol", time="time") -> Column:
     return full(n, x, F.var_samp(col(x)).over(rows(n, key, time)), key, time)
 
 
-def exact_rolling_mean(x: Column | str, n: int, key="symbol", time="time") -> Column:
-    """Mean of the last ``n`` values summed in exact decimal, returned as double."""
-    d = col(x).cast(EXACT)
-    return full(n, x, (F.sum(d).over(rows(n, key, time)) / F.lit(n)).cast("double"), key, time)
-
-
-def exact_above(x: Column | str, n: int, key="symbol", time="time") -> Column:
-    """True when ``n * x`` exceeds the exact decimal sum of the last ``n`` values.
-
-    A flat series is never above its own average; false (never null) when the
-    window is not full or any input is missing.
-    """
-    d = col(x).cast(EXACT)
-    s = F.sum(d).over(rows(n, key, time))
-    cond = (F.count(col(x)).over(rows(n, key, time)) == n) & (d * F.lit(n).cast("decimal(4,0)") > s)
-    return F.coalesce(cond, F.lit(False))
-
-
 def prev(x: Column | str, k: int = 1, key="symbol", time="time") -> Column:
     return F.lag(col(x), k).over(ordered(key, time))
 
@@ -96,3 +78,36 @@ def nxt(x: Column | str, k: int = 1, key="symbol", time="time") -> Column:
 def safe_div(a: Column, b: Column) -> Column:
     """``a / b``; null when ``b`` is zero or either side is null (ANSI-safe)."""
     return F.try_divide(a, b)
+
+
+def with_exact_windows(df: DataFrame, x: str, lengths, means: bool = True, above: bool = True,
+                       key: str = "symbol", time: str = "time") -> DataFrame:
+    """Append ``ma{n}`` (exact n-row mean as double) and/or ``above{n}`` for every ``n`` in ``lengths``.
+
+    A sliding ``ROWS BETWEEN n-1 PRECEDING`` frame re-aggregates its whole
+    frame for every row (O(rows x n)).  Here one running frame per symbol
+    carries the decimal sum and the count of non-null values (O(rows)); the
+    n-row window is the running value minus the running value n rows back,
+    which is exact in decimal arithmetic.  A window is full when it holds n
+    non-null values; ``above{n}`` is ``n * x > sum`` compared exactly, false
+    (never null) otherwise.
+    """
+    d = F.col(x).cast(EXACT)
+    run = cumulative(key, time)
+    df = df.withColumns({"_cs": F.coalesce(F.sum(d).over(run), F.lit(0).cast(EXACT)),
+                         "_cc": F.count(F.col(x)).over(run)})
+    back = ordered(key, time)
+    cols = {}
+    for n in lengths:
+        cols[f"_ws{n}"] = F.col("_cs") - F.coalesce(F.lag("_cs", n).over(back), F.lit(0).cast(EXACT))
+        cols[f"_wc{n}"] = F.col("_cc") - F.coalesce(F.lag("_cc", n).over(back), F.lit(0))
+    df = df.withColumns(cols)
+    out = {}
+    for n in lengths:
+        full = F.col(f"_wc{n}") == n
+        if means:
+            out[f"ma{n}"] = F.when(full, (F.col(f"_ws{n}") / F.lit(n)).cast("double"))
+        if above:
+            out[f"above{n}"] = F.coalesce(full & (d * F.lit(n).cast("decimal(4,0)") > F.col(f"_ws{n}")), F.lit(False))
+    drop = ["_cs", "_cc"] + [f"_ws{n}" for n in lengths] + [f"_wc{n}" for n in lengths]
+    return df.withColumns(out).drop(*drop)

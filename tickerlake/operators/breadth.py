@@ -53,12 +53,12 @@ def collect_panel(merged: DataFrame, universe: DataFrame, start: str | None = No
 
 def moving_averages(panel: DataFrame, lengths=MA_LENGTHS, price: str = "close") -> DataFrame:
     """Append ``ma{n}``: mean of this and the previous n-1 closes, null unless all n exist."""
-    return panel.withColumns({f"ma{n}": W.exact_rolling_mean(price, n) for n in lengths})
+    return W.with_exact_windows(panel, price, lengths, means=True, above=False)
 
 
 def above_ma_flags(panel: DataFrame, lengths=MA_LENGTHS, price: str = "close") -> DataFrame:
     """Append ``above{n}``: close strictly above its full n-bar average, compared exactly."""
-    return panel.withColumns({f"above{n}": W.exact_above(price, n) for n in lengths})
+    return W.with_exact_windows(panel, price, lengths, means=False, above=True)
 
 
 def breadth_counts(flagged: DataFrame, lengths=MA_LENGTHS) -> DataFrame:
@@ -78,7 +78,7 @@ def with_percentages(counts: DataFrame, lengths=MA_LENGTHS) -> DataFrame:
 
 def market_breadth(panel: DataFrame, lengths=MA_LENGTHS) -> DataFrame:
     """Daily breadth table from a universe panel (one row per symbol and session)."""
-    flagged = above_ma_flags(moving_averages(panel, lengths), lengths)
+    flagged = W.with_exact_windows(panel, "close", lengths)
     cols = (["time", "total_stocks"] + [f"valid_ma{n}" for n in lengths] + [f"gt_ma{n}" for n in lengths]
             + [f"pct_ma{n}" for n in lengths])
     return with_percentages(breadth_counts(flagged, lengths), lengths).select(*cols)

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions import windows as W
 from tickerlake.functions.quantiles import exact_quantiles
+from tickerlake.functions.scan import scan
 
 C = F.col
 SQRT252 = math.sqrt(252.0)
@@ -62,24 +64,34 @@ def rolling_sharpe(bars: DataFrame, n: int = 252, rf: float = 0.0) -> DataFrame:
     return df.select("symbol", "time", F.when(sd > 0, (m - rf / 252.0) / sd * SQRT252).alias("sharpe"))
 
 
+def _rolling_fit(pdf, n: int) -> dict:
+    """Least-squares slope and intercept of ``r`` on ``ir`` over the last ``n`` pairs and over all pairs."""
+    y, x = pdf["r"].astype("float64"), pdf["ir"].astype("float64")
+    roll_x, roll_y = x.rolling(n, min_periods=n), y.rolling(n, min_periods=n)
+    var = roll_x.var(ddof=0)
+    slope = (x.rolling(n, min_periods=n).cov(y, ddof=0) / var).where(var > 0)
+    var_all = x.var(ddof=0)
+    slope_all = x.cov(y, ddof=0) / var_all if var_all > 0 else float("nan")
+    return {"beta_252": slope.to_numpy(), "alpha_252": (roll_y.mean() - slope * roll_x.mean()).to_numpy(),
+            "beta_all": np.full(len(pdf), slope_all),
+            "alpha_all": np.full(len(pdf), y.mean() - slope_all * x.mean())}
+
+
 def beta_alpha(bars: DataFrame, index: DataFrame, n: int = 252) -> DataFrame:
     """Least-squares slope and intercept of symbol returns on index returns, rolling and overall.
 
     ``index`` is one row per session (time, index_close); the join on time is
-    planned by the optimizer (a broadcast of the calendar-sized side when small).
+    planned by the optimizer (a broadcast of the calendar-sized side when
+    small).  The fits run in one sorted pass per symbol (pandas rolling
+    moments, O(rows)); a sliding SQL frame of 252 rows would re-aggregate the
+    whole frame for every row.
     """
     ir = index.withColumn("ir", F.try_divide(C("index_close"), F.lag("index_close").over(
         W.Window.orderBy("time"))) - 1.0).select("time", "ir")
-    pairs = with_return(bars).join(ir, "time").filter(C("r").isNotNull() & C("ir").isNotNull())
-    w, k = W.rows(n), W.whole()
-    full = F.count("r").over(w) == n
-
-    def guarded(f, ww):
-        return F.when(F.var_pop("ir").over(ww) > 0, f("r", "ir").over(ww))
-    return pairs.select("symbol", "time",
-                        F.when(full, guarded(F.regr_slope, w)).alias("beta_252"),
-                        F.when(full, guarded(F.regr_intercept, w)).alias("alpha_252"),
-                        guarded(F.regr_slope, k).alias("beta_all"), guarded(F.regr_intercept, k).alias("alpha_all"))
+    pairs = (with_return(bars).join(ir, "time").filter(C("r").isNotNull() & C("ir").isNotNull())
+             .select("symbol", "time", "r", "ir"))
+    cols = {c: "double" for c in ("beta_252", "alpha_252", "beta_all", "alpha_all")}
+    return scan(pairs, lambda p: _rolling_fit(p, n), cols).select("symbol", "time", *cols)
 
 
 def correlation_matrix(bars: DataFrame, symbols: list[str], max_symbols: int = 200) -> DataFrame:
