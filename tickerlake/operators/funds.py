@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions import windows as W
+from tickerlake.functions.ranking import top_k
 
 C = F.col
 HORIZONS = (1, 3, 6, 12, 24, 36)
@@ -65,8 +66,7 @@ def top_funds(funds: DataFrame, n: int = 10) -> DataFrame:
     both = (r.select(F.lit("all").alias("group_key"), "short_name", "return_12m")
             .unionByName(r.filter(C("fund_type").isNotNull()).select(C("fund_type").alias("group_key"), "short_name",
                                                                       "return_12m")))
-    w = W.Window.partitionBy("group_key").orderBy(C("return_12m").desc(), "short_name")
-    return both.withColumn("rank", F.row_number().over(w).cast("int")).filter(C("rank") <= n).select(
+    return top_k(both, ["group_key"], [C("return_12m").desc(), C("short_name")], n).select(
         "group_key", "rank", "short_name", "return_12m")
 
 

@@ -60,3 +60,46 @@ def with_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*cols)
+
+
+def read_bars(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Stored bars from a Parquet or CSV folder: typed, ``time`` as a date, NaN prices as null."""
+    from tickerlake.schemas import BARS
+    reader = spark.read.schema(BARS)
+    df = reader.option("header", "true").csv(path) if fmt == "csv" else reader.parquet(path)
+    return df.withColumn("time", F.to_date("time")).withColumns({c: nan_to_null(c) for c in PRICE_COLUMNS})
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet",
+                order_by: list[str] | None = None) -> None:
+    """Write ``df`` split by ``partition_by`` (only the partitions present are replaced), in ``order_by`` order.
+
+    Rows are clustered by the partition columns first, so each task writes few
+    files; CSV gets a header row.
+    """
+    out = df
+    if partition_by:
+        out = out.repartition(*partition_by)
+    if order_by:
+        out = out.sortWithinPartitions(*order_by)
+    w = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    if fmt == "csv":
+        w = w.option("header", "true")
+    w.format(fmt).save(path)
+
+
+def merge_table(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(stored rows plus incoming rows whose keys are not stored yet, the new keys).
+
+    An anti-join on the keys: stored rows are never replaced; repeated
+    incoming rows of one new key all stay (de-duplicate before if needed).
+    """
+    fresh = incoming.join(stored.select(*keys).distinct(), keys, "left_anti")
+    return stored.unionByName(fresh, allowMissingColumns=True), fresh.select(*keys).distinct()
+
+
+def to_wide(df: DataFrame, keys: list[str], column: str, value: str, values: list | None = None) -> DataFrame:
+    """One column per distinct ``column`` value holding ``value`` (first non-null per key), one row per ``keys``."""
+    return df.groupBy(*keys).pivot(column, values).agg(F.first(value, ignorenulls=True))

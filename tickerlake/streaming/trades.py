@@ -23,15 +23,16 @@ TICK_COLUMNS = ["id", "symbol", "time", "price", "volume", "side", "match_type",
 REQUIRED = ["id", "symbol", "time", "price", "volume", "match_type", "received_at"]
 
 
-def minute_bars(ticks: DataFrame, folder: str, available_now: bool = True) -> tuple[DataFrame, dict]:
-    """One-minute OHLCV bars per symbol; each trade once, late trades dropped and counted.
+def minute_bars(ticks: DataFrame, folder: str, available_now: bool = True,
+                interval: str = "1 minute") -> tuple[DataFrame, dict]:
+    """OHLCV bars per symbol and ``interval`` (one minute by default); each trade once, late trades dropped and counted.
 
     Update-mode window aggregation: state holds only windows the watermark has
     not passed.  Returns the bars and ``{"rows", "late"}`` of the input.
     """
     trades = counted_trades(ticks)
     order = F.struct("time", "id")
-    bars = (trades.groupBy("symbol", F.window("time", "1 minute").alias("w"))
+    bars = (trades.groupBy("symbol", F.window("time", interval).alias("w"))
             .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"),
                  F.min("price").alias("low"), F.max_by("price", order).alias("close"),
                  F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("trades"))
