@@ -26,12 +26,12 @@ def session_date(ts: str = "time", offset_hours: int = MARKET_OFFSET_HOURS) -> C
 
 
 def unique_trades(ticks: DataFrame) -> DataFrame:
-    """One row per trade id (redeliveries carry the same content)."""
-    return ticks.dropDuplicates(["id"])
+    """One row per trade id: its earliest-received delivery (deterministic even when deliveries differ)."""
+    return first_arrivals(ticks)
 
 
 def first_arrivals(ticks: DataFrame) -> DataFrame:
-    """One row per trade id: the columns of its earliest-received copy."""
+    """One row per trade id: the columns of its earliest-received copy (a map-side ``min_by`` aggregate)."""
     cols = [c for c in ticks.columns if c != "id"]
     g = ticks.groupBy("id").agg(F.min_by(F.struct(*cols), F.struct("received_at", *[c for c in cols if c != "received_at"]))
                                 .alias("_t"))

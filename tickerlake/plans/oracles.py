@@ -132,7 +132,8 @@ SELECT symbol, time, drawdown, min(drawdown) OVER (PARTITION BY symbol ORDER BY
 FROM d"""
 
 SESSION_STATS = """
-WITH t AS (SELECT DISTINCT id, symbol, time, price, volume FROM ticks),
+WITH t AS (SELECT id, symbol, time, price, volume FROM ticks
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at) = 1),
 s AS (SELECT symbol, CAST(timezone('UTC', time) + INTERVAL 7 HOUR AS DATE) AS session_date,
              arg_min(price, (time, id)) AS open, max(price) AS high, min(price) AS low,
              arg_max(price, (time, id)) AS last, sum(price * volume) / sum(volume) AS vwap,
@@ -172,6 +173,92 @@ SELECT short_name, h.date AS date, arg_max(h.nav, pos) AS nav, any_value(fund_ty
        any_value(management_fee) AS management_fee
 FROM p WHERE h.nav IS NOT NULL AND NOT isnan(h.nav) GROUP BY short_name, h.date"""
 
+# Each trade id once: its earliest-received delivery.
+_TRADES = """
+t AS (SELECT id, symbol, time, price, volume, side, match_type FROM ticks
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at) = 1)"""
+
+VOLUME_AT_PRICE = f"""WITH {_TRADES.strip()},
+v AS (SELECT symbol, CAST(timezone('UTC', time) + INTERVAL 7 HOUR AS DATE) AS session_date, price,
+             CAST(coalesce(sum(volume) FILTER (WHERE side = 'B'), 0) AS BIGINT) AS buy_volume,
+             CAST(coalesce(sum(volume) FILTER (WHERE side = 'S'), 0) AS BIGINT) AS sell_volume,
+             CAST(coalesce(sum(volume) FILTER (WHERE side IS NULL OR side NOT IN ('B', 'S')), 0) AS BIGINT)
+               AS unknown_volume,
+             CAST(sum(volume) AS BIGINT) AS total_volume
+      FROM t GROUP BY ALL)
+SELECT *, 100.0 * total_volume / sum(total_volume) OVER (PARTITION BY symbol, session_date) AS share FROM v"""
+
+FILLS_MERGED = f"""WITH {_TRADES.strip()}
+SELECT symbol, time, price, side, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS fills, min(id) AS first_id
+FROM t GROUP BY symbol, time, price, side"""
+
+TRADING_TOTALS = f"""WITH {_TRADES.strip()},
+s AS (SELECT symbol, count(DISTINCT CAST(timezone('UTC', time) + INTERVAL 7 HOUR AS DATE)) AS sessions,
+             CAST(coalesce(sum(volume) FILTER (WHERE match_type <> 'PT'), 0) AS BIGINT) AS matched_volume,
+             CAST(coalesce(sum(volume) FILTER (WHERE match_type = 'PT'), 0) AS BIGINT) AS block_volume,
+             count(*) FILTER (WHERE match_type <> 'PT') AS matched_trades,
+             count(*) FILTER (WHERE match_type = 'PT') AS block_trades
+      FROM t GROUP BY symbol)
+SELECT symbol, sessions, matched_volume, block_volume, matched_volume / sessions AS avg_matched_volume,
+       matched_trades, block_trades,
+       CASE WHEN matched_trades = 0 THEN NULL ELSE matched_volume / matched_trades END AS avg_trade_size
+FROM s"""
+
+_NAV_POINTS = """
+pts AS (SELECT short_name, h.date AS date, arg_max(h.nav, pos) AS nav
+        FROM (SELECT short_name, unnest(nav_history) AS h, generate_subscripts(nav_history, 1) AS pos FROM funds)
+        WHERE h.nav IS NOT NULL AND NOT isnan(h.nav) GROUP BY short_name, h.date)"""
+
+FUND_CALENDAR_YEAR_RETURNS = f"""WITH {_NAV_POINTS.strip()}
+SELECT short_name, CAST(year(date) AS INTEGER) AS year,
+       100.0 * (arg_max(nav, date) - arg_min(nav, date)) / arg_min(nav, date) AS ret
+FROM pts GROUP BY short_name, year(date)"""
+
+LAST_CLOSE_CARRIED = f"""WITH {_MERGED.strip()}
+SELECT symbol, time, close,
+       last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY time
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS close_filled
+FROM merged"""
+
+CLOSE_ZSCORE_OUTLIERS = f"""WITH {_MERGED.strip()},
+z AS (SELECT symbol, time, close, (close - avg(close) OVER (PARTITION BY symbol))
+                                  / stddev_samp(close) OVER (PARTITION BY symbol) AS z FROM merged)
+SELECT symbol, time, close, z FROM z WHERE abs(z) > 3 AND isfinite(z)"""
+
+TOPIC_IN_TITLES = """
+SELECT source, count(*) AS mentions, count(DISTINCT regexp_replace(url, '[?].*$', '')) AS articles
+FROM articles WHERE strpos(lower(nfc_normalize(title)), nfc_normalize('ngân hàng')) > 0 GROUP BY source"""
+
+_CLEAN_RETURNS = f"""{_MERGED.strip()},
+c AS (SELECT symbol, time, close, close / lag(close) OVER (PARTITION BY symbol ORDER BY time) - 1 AS r
+      FROM merged WHERE close IS NOT NULL)"""
+
+ROLLING_30_VOLATILITY = f"""WITH {_CLEAN_RETURNS}
+SELECT symbol, time,
+       CASE WHEN count(r) OVER w = 30 THEN stddev_samp(r) OVER w * sqrt(252) END AS vol,
+       CASE WHEN count(r) OVER w = 30 THEN stddev_samp(r) OVER w * 100 END AS vol_pct
+FROM c WINDOW w AS (PARTITION BY symbol ORDER BY time ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"""
+
+CALENDAR_RETURNS = f"""WITH {_CLEAN_RETURNS},
+p AS (SELECT symbol, CAST(year(time) AS INTEGER) AS year, CAST(month(time) AS INTEGER) AS month, r
+      FROM c WHERE r IS NOT NULL)
+SELECT symbol, year, month, product(1 + r) - 1 AS ret FROM p GROUP BY symbol, year, month
+UNION ALL
+SELECT symbol, year, 0 AS month, product(1 + r) - 1 AS ret FROM p GROUP BY symbol, year"""
+
+IN_GROUP_NOT_OTHER = """
+SELECT DISTINCT symbol FROM listing
+WHERE coalesce(list_contains(index_groups, 'ALLX'), false) AND NOT coalesce(list_contains(index_groups, 'TOP30X'), false)"""
+
+HOLDER_CONCENTRATION = """
+WITH latest AS (SELECT * FROM profiles QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fetched_at DESC) = 1),
+h AS (SELECT DISTINCT symbol, u.h.name AS name, u.h.total_shares AS shares, u.h.rate AS rate, u.h.date AS date
+      FROM (SELECT symbol, unnest(holders) AS h FROM latest) u WHERE u.h.rate IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY rate DESC, name ASC) AS rk FROM h)
+SELECT symbol, count(*) AS holders, sum(rate) FILTER (WHERE rk <= 10) AS top10_rate,
+       any_value(name) FILTER (WHERE rk = 1) AS top_holder
+FROM r GROUP BY symbol"""
+
 ORACLES: dict[str, str] = {
     "universe_filter": UNIVERSE_SYMBOLS,
     "upsert_bars": LATEST_BAR_PER_SESSION,
@@ -193,4 +280,15 @@ ORACLES: dict[str, str] = {
     "exchange_summary": EXCHANGE_SESSIONS,
     "sitemap_links": SITEMAP_DECLARATIONS,
     "fund_nav_panel": FUND_NAV_POINTS,
+    "volume_by_price": VOLUME_AT_PRICE,
+    "aggregate_trades": FILLS_MERGED,
+    "trading_summary": TRADING_TOTALS,
+    "nav_yearly_returns": FUND_CALENDAR_YEAR_RETURNS,
+    "fill_missing": LAST_CLOSE_CARRIED,
+    "zscore_outliers": CLOSE_ZSCORE_OUTLIERS,
+    "topic_mentions": TOPIC_IN_TITLES,
+    "rolling_volatility": ROLLING_30_VOLATILITY,
+    "period_returns": CALENDAR_RETURNS,
+    "group_difference": IN_GROUP_NOT_OTHER,
+    "ownership_concentration": HOLDER_CONCENTRATION,
 }
