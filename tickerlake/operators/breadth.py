@@ -61,12 +61,12 @@ def above_ma_flags(panel: DataFrame, lengths=MA_LENGTHS, price: str = "close") -
     return W.with_exact_windows(panel, price, lengths, means=False, above=True)
 
 
-def breadth_counts(flagged: DataFrame, lengths=MA_LENGTHS) -> DataFrame:
-    """Per session: bars, full averages and bars above each average."""
+def breadth_counts(flagged: DataFrame, lengths=MA_LENGTHS, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per session (and ``by`` group): bars, full averages and bars above each average."""
     aggs = [F.count("*").alias("total_stocks")]
     aggs += [F.count(f"ma{n}").alias(f"valid_ma{n}") for n in lengths]
     aggs += [F.count_if(F.col(f"above{n}")).alias(f"gt_ma{n}") for n in lengths]
-    return flagged.groupBy("time").agg(*aggs)
+    return flagged.groupBy("time", *by).agg(*aggs)
 
 
 def with_percentages(counts: DataFrame, lengths=MA_LENGTHS) -> DataFrame:
@@ -84,6 +84,20 @@ def market_breadth(panel: DataFrame, lengths=MA_LENGTHS) -> DataFrame:
     return with_percentages(breadth_counts(flagged, lengths), lengths).select(*cols)
 
 
+def sector_breadth(panel: DataFrame, listing: DataFrame, lengths=MA_LENGTHS) -> DataFrame:
+    """Breadth per session and industry (listing ``icb_code``; unlisted or uncoded symbols form the null group).
+
+    The averages are computed per symbol as for the market figure; only the
+    final counts group by (time, industry), a partial aggregate.
+    """
+    flagged = W.with_exact_windows(panel, "close", lengths)
+    codes = listing.select("symbol", "icb_code").dropDuplicates(["symbol"])
+    flagged = flagged.join(codes, "symbol", "left")
+    cols = (["time", "icb_code", "total_stocks"] + [f"valid_ma{n}" for n in lengths] + [f"gt_ma{n}" for n in lengths]
+            + [f"pct_ma{n}" for n in lengths])
+    return with_percentages(breadth_counts(flagged, lengths, by=("icb_code",)), lengths).select(*cols)
+
+
 def index_series(index_bars: DataFrame, index_code: str = "XALLIDX") -> DataFrame:
     """One index's daily close; repeated rows of a session collapse."""
     return (index_bars.filter(F.col("index_code") == index_code)

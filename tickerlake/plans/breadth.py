@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.functions import windows as W
 from tickerlake.operators import breadth as B
 from tickerlake.plans import common as C
 from tickerlake.sources import bars as SB
@@ -45,7 +46,7 @@ def universe_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def breadth_counts(spark: SparkSession, root: str) -> DataFrame:
-    flagged = B.above_ma_flags(B.moving_averages(universe_panel(spark, root)))
+    flagged = W.with_exact_windows(universe_panel(spark, root), "close", B.MA_LENGTHS)
     return B.breadth_counts(flagged)
 
 
@@ -68,3 +69,8 @@ def breadth_report(spark: SparkSession, root: str, report_start: str = "2021-06-
 def breadth_index_correlation(spark: SparkSession, root: str, report_start: str = "2021-06-25",
                               window: int = 60) -> DataFrame:
     return B.breadth_index_correlation(breadth_report(spark, root, report_start), window)
+
+
+def sector_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Share of universe stocks above each average per session and industry."""
+    return B.sector_breadth(universe_panel(spark, root), C.table(spark, root, "listing"))

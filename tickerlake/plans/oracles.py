@@ -84,6 +84,17 @@ BREADTH_COUNTS = f"WITH {_UNIVERSE_PANEL} SELECT * FROM counts"
 
 MARKET_BREADTH = f"WITH {_UNIVERSE_PANEL}, {_BREADTH.strip()} SELECT * FROM breadth"
 
+SECTOR_BREADTH = f"""WITH {_MERGED.strip()}, {_UNIVERSE.strip()},
+panel AS (SELECT * FROM merged WHERE symbol IN (SELECT symbol FROM universe)), {_FLAGGED.strip()},
+coded AS (SELECT f.*, l.icb_code FROM flagged f LEFT JOIN (SELECT DISTINCT symbol, icb_code FROM listing) l USING (symbol)),
+counts AS (
+  SELECT time, icb_code, count(*) AS total_stocks,
+         count(ma10) AS valid_ma10, count(ma20) AS valid_ma20, count(ma50) AS valid_ma50, count(ma200) AS valid_ma200,
+         count(*) FILTER (WHERE above10) AS gt_ma10, count(*) FILTER (WHERE above20) AS gt_ma20,
+         count(*) FILTER (WHERE above50) AS gt_ma50, count(*) FILTER (WHERE above200) AS gt_ma200
+  FROM coded GROUP BY time, icb_code), {_BREADTH.strip()}
+SELECT * FROM breadth"""
+
 INDEX_CLOSE = f"WITH {_INDEX.strip()} SELECT time, index_close FROM idx"
 
 _BREADTH_COLUMNS = ("total_stocks, valid_ma10, valid_ma20, valid_ma50, valid_ma200, gt_ma10, gt_ma20, gt_ma50, "
@@ -266,6 +277,7 @@ ORACLES: dict[str, str] = {
     "above_ma_flags": ABOVE_AVERAGE_FLAGS,
     "breadth_counts": BREADTH_COUNTS,
     "market_breadth": MARKET_BREADTH,
+    "sector_breadth": SECTOR_BREADTH,
     "index_series": INDEX_CLOSE,
     "breadth_with_index": BREADTH_WITH_INDEX,
     "breadth_report": BREADTH_REPORT,
