@@ -81,8 +81,8 @@ def safe_div(a: Column, b: Column) -> Column:
 
 
 def with_exact_windows(df: DataFrame, x: str, lengths, means: bool = True, above: bool = True,
-                       key: str = "symbol", time: str = "time") -> DataFrame:
-    """Append ``ma{n}`` (exact n-row mean as double) and/or ``above{n}`` for every ``n`` in ``lengths``.
+                       key: str = "symbol", time: str = "time", prefix: str = "ma") -> DataFrame:
+    """Append ``{prefix}{n}`` (exact n-row mean as double) and/or ``above{n}`` for every ``n`` in ``lengths``.
 
     A sliding ``ROWS BETWEEN n-1 PRECEDING`` frame re-aggregates its whole
     frame for every row (O(rows x n)).  Here one running frame per symbol
@@ -106,7 +106,7 @@ def with_exact_windows(df: DataFrame, x: str, lengths, means: bool = True, above
     for n in lengths:
         full = F.col(f"_wc{n}") == n
         if means:
-            out[f"ma{n}"] = F.when(full, (F.col(f"_ws{n}") / F.lit(n)).cast("double"))
+            out[f"{prefix}{n}"] = F.when(full, (F.col(f"_ws{n}") / F.lit(n)).cast("double"))
         if above:
             out[f"above{n}"] = F.coalesce(full & (d * F.lit(n).cast("decimal(4,0)") > F.col(f"_ws{n}")), F.lit(False))
     drop = ["_cs", "_cc"] + [f"_ws{n}" for n in lengths] + [f"_wc{n}" for n in lengths]

@@ -37,7 +37,8 @@ def trend_signals(bars: DataFrame, fast: int = 20, slow: int = 50, adx_min: floa
         _, d = R.supertrend(h, lo, c, 10, 3.0)
         return {"_adx": adx, "_dir": d}
     df = scan(bars.select("symbol", "time", "high", "low", "close"), k, {"_adx": "double", "_dir": "double"})
-    df = df.withColumns({"_f": W.rolling_mean("close", fast), "_s": W.rolling_mean("close", slow)})
+    df = W.with_exact_windows(df, "close", sorted({fast, slow}), above=False, prefix="_sma")
+    df = df.withColumns({"_f": C(f"_sma{fast}"), "_s": C(f"_sma{slow}")})
     return df.select("symbol", "time",
                      _flag((C("_f") > C("_s")) & (C("_adx") > adx_min) & (C("_dir") == 1)).alias("buy"),
                      _flag((C("_f") < C("_s")) | (C("_dir") == -1)).alias("sell"))
@@ -84,7 +85,8 @@ def volatility_regime(bars: DataFrame, n: int = 14) -> DataFrame:
 
 def crossover_trades(bars: DataFrame, fast: int = 20, slow: int = 50) -> DataFrame:
     """Round trips of a moving-average crossover: buy on a direct -1 -> +1 state change, sell on +1 -> -1."""
-    df = bars.withColumns({"_f": W.rolling_mean("close", fast), "_s": W.rolling_mean("close", slow)})
+    df = W.with_exact_windows(bars, "close", sorted({fast, slow}), above=False, prefix="_sma")
+    df = df.withColumns({"_f": C(f"_sma{fast}"), "_s": C(f"_sma{slow}")})
     state = F.when(C("_f") > C("_s"), 1).when(C("_f") < C("_s"), -1).otherwise(0)
     df = df.withColumn("_st", state)
     df = df.withColumn("_d", C("_st") - W.prev("_st"))
@@ -133,7 +135,7 @@ def trade_stats(trades: DataFrame) -> DataFrame:
 
 def _pair_columns(bars: DataFrame, shorts=SHORTS, longs=LONGS) -> tuple[DataFrame, list[tuple[int, int]]]:
     lengths = sorted(set(shorts) | set(longs))
-    df = bars.withColumns({f"_sma{n}": W.rolling_mean("close", n) for n in lengths})
+    df = W.with_exact_windows(bars, "close", lengths, above=False, prefix="_sma")
     df = df.withColumn("_r", C("close") / W.prev("close") - 1.0)
     pairs = [(s, lg) for s in shorts for lg in longs]
     df = df.withColumns({f"_sig{s}_{lg}": F.coalesce((C(f"_sma{s}") > C(f"_sma{lg}")).cast("int"), F.lit(0))

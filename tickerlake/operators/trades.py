@@ -31,10 +31,12 @@ def unique_trades(ticks: DataFrame) -> DataFrame:
 
 
 def first_arrivals(ticks: DataFrame) -> DataFrame:
-    """One row per trade id: the columns of its earliest-received copy (a map-side ``min_by`` aggregate)."""
+    """One row per trade id: the columns of its earliest-received copy (a map-side ``min_by`` aggregate).
+
+    Rows equal in (id, received_at) are copies, so the arrival time alone orders them.
+    """
     cols = [c for c in ticks.columns if c != "id"]
-    g = ticks.groupBy("id").agg(F.min_by(F.struct(*cols), F.struct("received_at", *[c for c in cols if c != "received_at"]))
-                                .alias("_t"))
+    g = ticks.groupBy("id").agg(F.min_by(F.struct(*cols), C("received_at")).alias("_t"))
     return g.select("id", *[C(f"_t.{c}").alias(c) for c in cols])
 
 
