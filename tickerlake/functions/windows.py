@@ -8,7 +8,7 @@ statistic here treats warm-up and gaps.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 EXACT = "decimal(30,18)"
@@ -111,3 +111,32 @@ def with_exact_windows(df: DataFrame, x: str, lengths, means: bool = True, above
             out[f"above{n}"] = F.coalesce(full & (d * F.lit(n).cast("decimal(4,0)") > F.col(f"_ws{n}")), F.lit(False))
     drop = ["_cs", "_cc"] + [f"_ws{n}" for n in lengths] + [f"_wc{n}" for n in lengths]
     return df.withColumns(out).drop(*drop)
+
+
+def with_long_extremes(df: DataFrame, x: str, n: int, key: str = "symbol", time: str = "time",
+                       high: str = "_hi", low: str = "_lo") -> DataFrame:
+    """Append ``high`` and ``low``: max and min of ``x`` over this row and the ``n - 1`` before it.
+
+    Null unless all ``n`` rows carry a non-null ``x``.  A sliding max frame is
+    re-evaluated over its whole frame for every row; here the extremes come
+    from doubling: ``m[2k](t) = greatest(m[k](t), m[k](t - k))`` for powers of
+    two up to ``p <= n``, then ``greatest(m[p](t), m[p](t - (n - p)))`` (the two
+    spans overlap, which max and min ignore).  That is about ``log2(n)`` lag
+    passes over one sort, O(rows log n), and exact.
+    """
+    back = ordered(key, time)
+    run = cumulative(key, time)
+    df = df.withColumns({"_xc": F.count(F.col(x)).over(run), "_mx1": F.col(x), "_mn1": F.col(x)})
+    k = 1
+    while 2 * k <= n:
+        df = df.withColumns({
+            f"_mx{2 * k}": F.greatest(F.col(f"_mx{k}"), F.lag(f"_mx{k}", k).over(back)),
+            f"_mn{2 * k}": F.least(F.col(f"_mn{k}"), F.lag(f"_mn{k}", k).over(back)),
+        }).drop(f"_mx{k}", f"_mn{k}")
+        k *= 2
+    rest = n - k
+    full_window = (F.col("_xc") - F.coalesce(F.lag("_xc", n).over(back), F.lit(0))) == n
+    hi = F.col(f"_mx{k}") if rest == 0 else F.greatest(F.col(f"_mx{k}"), F.lag(f"_mx{k}", rest).over(back))
+    lo = F.col(f"_mn{k}") if rest == 0 else F.least(F.col(f"_mn{k}"), F.lag(f"_mn{k}", rest).over(back))
+    return df.withColumns({high: F.when(full_window, hi), low: F.when(full_window, lo)}).drop(
+        "_xc", f"_mx{k}", f"_mn{k}")

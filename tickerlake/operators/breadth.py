@@ -98,6 +98,56 @@ def sector_breadth(panel: DataFrame, listing: DataFrame, lengths=MA_LENGTHS) ->
     return with_percentages(breadth_counts(flagged, lengths, by=("icb_code",)), lengths).select(*cols)
 
 
+def highs_lows_flags(panel: DataFrame, lookback: int = 252) -> DataFrame:
+    """Append ``at_high`` / ``at_low``: the close equals the highest / lowest of its last ``lookback`` closes.
+
+    Both are false until the symbol has ``lookback`` non-null closes in a row
+    window (a close that ties a flat year counts as both).  The extremes come
+    from lag doubling over the per-symbol order, not from a sliding frame.
+    """
+    df = W.with_long_extremes(panel, "close", lookback)
+    return df.withColumns({
+        "at_high": F.coalesce(F.col("close") == F.col("_hi"), F.lit(False)),
+        "at_low": F.coalesce(F.col("close") == F.col("_lo"), F.lit(False)),
+        "_full": F.col("_hi").isNotNull(),
+    }).drop("_hi", "_lo")
+
+
+def new_highs_lows(panel: DataFrame, lookback: int = 252) -> DataFrame:
+    """Per session: stocks with a bar, stocks with a full year, stocks at a closing high and low, and highs - lows."""
+    flagged = highs_lows_flags(panel, lookback)
+    return (flagged.groupBy("time").agg(
+        F.count("*").alias("total_stocks"),
+        F.count_if(F.col("_full")).alias("valid_stocks"),
+        F.count_if(F.col("at_high")).alias("new_highs"),
+        F.count_if(F.col("at_low")).alias("new_lows"))
+        .withColumn("net_highs", F.col("new_highs") - F.col("new_lows")))
+
+
+def breadth_thrust(breadth: DataFrame, column: str = "pct_ma10", valid: str = "valid_ma10", low: float = 40.0,
+                   high: float = 61.5, within: int = 10) -> DataFrame:
+    """Sessions where the breadth percentage crosses above ``high`` after a reading below ``low``.
+
+    A thrust session has ``column > high`` while the previous session was not
+    above it, and the lowest reading of the ``within`` sessions before it is
+    below ``low``.  Sessions where no stock has a full average (the percentage
+    is then 0 by convention) are left out of the series.  The breadth table
+    holds one row per session, so its single time-ordered window is bounded by
+    the trading calendar.
+    """
+    from pyspark.sql import Window
+    series = breadth.filter(F.col(valid) > 0).select("time", F.col(column).alias("pct"))
+    w = Window.orderBy("time")
+    before = w.rowsBetween(-within, -1)
+    df = series.select(
+        "time", "pct",
+        F.lag("pct").over(w).alias("prev_pct"),
+        F.min("pct").over(before).alias("low_pct"),
+        F.min_by("time", F.struct("pct", "time")).over(before).alias("low_time"))
+    hit = (F.col("pct") > high) & (F.col("prev_pct") <= high) & (F.col("low_pct") < low)
+    return df.filter(hit).select("time", F.col("pct").alias(column), "prev_pct", "low_pct", "low_time")
+
+
 def index_series(index_bars: DataFrame, index_code: str = "XALLIDX") -> DataFrame:
     """One index's daily close; repeated rows of a session collapse."""
     return (index_bars.filter(F.col("index_code") == index_code)

@@ -74,3 +74,13 @@ def breadth_index_correlation(spark: SparkSession, root: str, report_start: str
 def sector_breadth(spark: SparkSession, root: str) -> DataFrame:
     """Share of universe stocks above each average per session and industry."""
     return B.sector_breadth(universe_panel(spark, root), C.table(spark, root, "listing"))
+
+
+def new_highs_lows(spark: SparkSession, root: str, lookback: int = 252) -> DataFrame:
+    """Per session, universe stocks at a closing high and low of their last year of bars."""
+    return B.new_highs_lows(universe_panel(spark, root), lookback)
+
+
+def breadth_thrust(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions where the share of stocks above their 10-bar average thrusts from below 40% to above 61.5%."""
+    return B.breadth_thrust(market_breadth(spark, root))

@@ -95,6 +95,27 @@ counts AS (
   FROM coded GROUP BY time, icb_code), {_BREADTH.strip()}
 SELECT * FROM breadth"""
 
+YEAR_HIGHS_LOWS = f"""WITH {_MERGED.strip()}, {_UNIVERSE.strip()},
+panel AS (SELECT * FROM merged WHERE symbol IN (SELECT symbol FROM universe)),
+ranged AS (
+  SELECT time, close, count(close) OVER y = 252 AS full_year, max(close) OVER y AS hi, min(close) OVER y AS lo
+  FROM panel
+  WINDOW y AS (PARTITION BY symbol ORDER BY time ROWS BETWEEN 251 PRECEDING AND CURRENT ROW))
+SELECT time, count(*) AS total_stocks, count(*) FILTER (WHERE full_year) AS valid_stocks,
+       count(*) FILTER (WHERE full_year AND close = hi) AS new_highs,
+       count(*) FILTER (WHERE full_year AND close = lo) AS new_lows,
+       count(*) FILTER (WHERE full_year AND close = hi) - count(*) FILTER (WHERE full_year AND close = lo) AS net_highs
+FROM ranged GROUP BY time"""
+
+TEN_BAR_BREADTH_THRUST = f"""WITH {_UNIVERSE_PANEL}, {_BREADTH.strip()},
+series AS (SELECT time, pct_ma10 AS pct FROM breadth WHERE valid_ma10 > 0),
+marked AS (
+  SELECT time, pct, lag(pct) OVER (ORDER BY time) AS prev_pct,
+         min(pct) OVER p AS low_pct, arg_min(time, (pct, time)) OVER p AS low_time
+  FROM series WINDOW p AS (ORDER BY time ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING))
+SELECT time, pct AS pct_ma10, prev_pct, low_pct, low_time FROM marked
+WHERE pct > 61.5 AND prev_pct <= 61.5 AND low_pct < 40"""
+
 INDEX_CLOSE = f"WITH {_INDEX.strip()} SELECT time, index_close FROM idx"
 
 _BREADTH_COLUMNS = ("total_stocks, valid_ma10, valid_ma20, valid_ma50, valid_ma200, gt_ma10, gt_ma20, gt_ma50, "
@@ -278,6 +299,8 @@ ORACLES: dict[str, str] = {
     "breadth_counts": BREADTH_COUNTS,
     "market_breadth": MARKET_BREADTH,
     "sector_breadth": SECTOR_BREADTH,
+    "new_highs_lows": YEAR_HIGHS_LOWS,
+    "breadth_thrust": TEN_BAR_BREADTH_THRUST,
     "index_series": INDEX_CLOSE,
     "breadth_with_index": BREADTH_WITH_INDEX,
     "breadth_report": BREADTH_REPORT,
