@@ -3,7 +3,7 @@
 Ticks are the largest table and one symbol may hold a large share of them, so
 nothing here partitions by symbol alone: aggregates group by (symbol,
 session) or finer and rely on map-side partial aggregation, and the per-trade
-rolling window is split into time buckets with a replicated overlap.
+rolling window runs on incremental frames inside (symbol, time bucket) groups.
 Redelivered trades (same id) are counted once.
 """
 
@@ -59,25 +59,54 @@ def session_stats(trades: DataFrame) -> DataFrame:
 def rolling_trade_stats(trades: DataFrame, span_seconds: int = 300, bucket_seconds: int = 3600) -> DataFrame:
     """Per trade, statistics of the same symbol's trades with time in (time - span, time].
 
-    Trades are split into (symbol, time bucket) groups; each trade is copied
-    into the next bucket as context when it lies within ``span`` of that
-    bucket's start, so every window is complete inside one bucket and a busy
-    symbol is spread over many tasks.
+    A sliding frame is re-aggregated over all of its rows for every trade, so a
+    busy symbol would cost trades x trades-per-span.  Here time is cut into
+    cells one span long: a trade's window is a prefix of its own cell plus a
+    suffix of the previous cell.  The prefix comes from an ascending running
+    frame; the suffix from a descending running frame read at a probe row
+    placed at ``time - span`` in the previous cell.  Running frames grow
+    incrementally, the two parts only add (sums, counts) or compare (high,
+    low), and a window over (trade id, time) puts them back together.
+
+    All frames run inside (symbol, bucket) groups of ``bucket_seconds``
+    (rounded to whole cells); each bucket also receives a copy of the previous
+    bucket's last cell, so a busy symbol is spread over many tasks and the rows
+    are hash-partitioned once.
     """
-    span, bucket = span_seconds * MICROS, bucket_seconds * MICROS
-    if span > bucket:
-        raise ValueError("span must not exceed the bucket length")
-    df = trades.withColumn("_us", F.unix_micros("time")).withColumn("_b", F.floor(C("_us") / F.lit(bucket)))
-    own = df.withColumn("_own", F.lit(True))
-    ctx = (df.filter(C("_us") >= (C("_b") + 1) * F.lit(bucket) - F.lit(span))
-           .withColumn("_b", C("_b") + 1).withColumn("_own", F.lit(False)))
-    both = own.unionByName(ctx)
-    w = W.Window.partitionBy("symbol", "_b").orderBy("_us").rangeBetween(-(span - 1), 0)
-    out = both.withColumns({
-        "_pv": F.sum(C("price") * C("volume")).over(w), "_v": F.sum("volume").over(w),
-        "trades": F.count("*").over(w), "high": F.max("price").over(w), "low": F.min("price").over(w)})
-    return out.filter("_own").select("id", "symbol", "time", F.try_divide(C("_pv"), C("_v").cast("double")).alias("vwap"),
-                                     C("_v").alias("volume"), "trades", "high", "low")
+    span = span_seconds * MICROS
+    per_bucket = max(1, bucket_seconds // span_seconds)
+    base = trades.select("id", "symbol", "time", "price", "volume", F.unix_micros("time").alias("_us"))
+    base = base.withColumn("_c", F.floor(C("_us") / F.lit(span)))
+    base = base.withColumn("_b", F.floor(C("_c") / F.lit(per_bucket)))
+    # _k: 0 = the trade itself, 1 = copy of a bucket's last cell into the next bucket, 2 = probe of a window's start.
+    # One pass over the trades emits all three, so the trade table is scanned and de-duplicated once.
+    def row(b, c, us, p, v, k):
+        return F.struct(b.alias("_b"), c.alias("_c"), us.alias("_us"), p.alias("_p"), v.alias("_v"), F.lit(k).alias("_k"))
+
+    last_cell = C("_c") % F.lit(per_bucket) == F.lit(per_bucket - 1)
+    variants = F.array(
+        row(C("_b"), C("_c"), C("_us"), C("price"), C("volume"), 0),
+        F.when(last_cell, row(C("_b") + 1, C("_c"), C("_us"), C("price"), C("volume"), 1)),
+        row(C("_b"), C("_c") - 1, C("_us") - F.lit(span - 1), F.lit(None).cast("double"), F.lit(None).cast("long"), 2))
+    rows = (base.select("symbol", "id", "time", C("_us").alias("_t"),
+                        F.inline(F.filter(variants, lambda x: x.isNotNull())))
+            .repartition("symbol", "_b"))
+    cell = W.Window.partitionBy("symbol", "_b", "_c")
+    upto = cell.orderBy("_us").rangeBetween(W.Window.unboundedPreceding, 0)
+    from_ = cell.orderBy(C("_us").desc()).rangeBetween(W.Window.unboundedPreceding, 0)
+    pv = C("_p") * C("_v")
+
+    def part(f, x):
+        return F.when(C("_k") == 0, f(x).over(upto)).when(C("_k") == 2, f(x).over(from_))
+
+    rows = rows.withColumns({"_sv": part(F.sum, C("_v")), "_spv": part(F.sum, pv), "_sn": part(F.count, C("_p")),
+                             "_hi": part(F.max, C("_p")), "_lo": part(F.min, C("_p"))}).filter(C("_k") != 1)
+    pair = W.Window.partitionBy("symbol", "_b", "id", "_t")
+    out = rows.withColumns({"_v": F.sum("_sv").over(pair), "_pv": F.sum("_spv").over(pair),
+                            "trades": F.sum("_sn").over(pair), "high": F.max("_hi").over(pair),
+                            "low": F.min("_lo").over(pair)}).filter(C("_k") == 0)
+    return out.select("id", "symbol", "time", F.try_divide(C("_pv"), C("_v").cast("double")).alias("vwap"),
+                      C("_v").alias("volume"), "trades", "high", "low")
 
 
 def volume_by_price(trades: DataFrame) -> DataFrame:
