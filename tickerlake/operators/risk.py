@@ -58,10 +58,20 @@ def rolling_volatility(bars: DataFrame, n: int = 30) -> DataFrame:
     return df.select("symbol", "time", (sd * SQRT252).alias("vol"), (sd * 100.0).alias("vol_pct"))
 
 
+def _rolling_sharpe(pdf, n: int, rf: float) -> dict:
+    r = pdf["r"].astype("float64").rolling(n, min_periods=n)
+    m, sd = r.mean(), r.std(ddof=1)
+    return {"sharpe": ((m - rf / 252.0) / sd * SQRT252).where(sd > 0).to_numpy()}
+
+
 def rolling_sharpe(bars: DataFrame, n: int = 252, rf: float = 0.0) -> DataFrame:
-    df = with_return(bars)
-    m, sd = W.rolling_mean("r", n), W.rolling_std("r", n)
-    return df.select("symbol", "time", F.when(sd > 0, (m - rf / 252.0) / sd * SQRT252).alias("sharpe"))
+    """Annualised Sharpe ratio of daily returns over the last ``n`` bars; null until ``n`` returns exist or when flat.
+
+    A 252-row SQL frame would re-aggregate its whole frame for every bar; the
+    per-symbol scan keeps running moments instead (pandas rolling, O(rows)).
+    """
+    df = with_return(bars).select("symbol", "time", "r")
+    return scan(df, lambda p: _rolling_sharpe(p, n, rf), {"sharpe": "double"}).select("symbol", "time", "sharpe")
 
 
 def _rolling_fit(pdf, n: int) -> dict:
