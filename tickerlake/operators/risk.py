@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,35 +105,53 @@ def beta_alpha(bars: DataFrame, index: DataFrame, n: int = 252) -> DataFrame:
     return scan(pairs, lambda p: _rolling_fit(p, n), cols).select("symbol", "time", *cols)
 
 
-def correlation_matrix(bars: DataFrame, symbols: list[str], max_symbols: int = 200) -> DataFrame:
-    """Pearson correlation of daily returns for every pair of a bounded symbol set.
-
-    Returns are pivoted to one column per symbol (one row per session) and all
-    pair statistics are computed in one aggregate, so the data is never
-    expanded into pairs; the set size is checked up front.
+CORR_SCHEMA = "symbol_a string, symbol_b string, n bigint, corr double"
+
+
+def _block_corr(pdf: pd.DataFrame, block: int) -> pd.DataFrame:
+    """Pairwise-complete Pearson correlation for the pairs of one block pair (p <= q)."""
+    p, q = int(pdf["_p"].iloc[0]), int(pdf["_q"].iloc[0])
+    wide = pdf.pivot(index="time", columns="_i", values="r")
+    present = wide.notna().to_numpy(dtype="int64")
+    counts = present.T @ present
+    corr = wide.corr(method="pearson", min_periods=2).to_numpy()
+    cols = wide.columns.to_numpy()
+    names = pdf.drop_duplicates("_i").set_index("_i")["symbol"].reindex(cols).to_numpy()
+    a, b = np.meshgrid(np.arange(len(cols)), np.arange(len(cols)), indexing="ij")
+    keep = (cols[a] // block == p) & (cols[b] // block == q) & (counts >= 2) & ((p < q) | (cols[a] < cols[b]))
+    a, b = a[keep], b[keep]
+    return pd.DataFrame({"symbol_a": names[a], "symbol_b": names[b], "n": counts[a, b].astype("int64"),
+                         "corr": corr[a, b].astype("float64")})
+
+
+def correlation_matrix(bars: DataFrame, symbols: DataFrame | list[str], block: int = 128) -> DataFrame:
+    """Pearson correlation of daily returns for every pair of a symbol set, over the sessions both have a return.
+
+    ``symbols`` is a list or a one-column DataFrame.  The set is numbered in
+    symbol order and cut into blocks of ``block`` symbols; every return row is
+    copied to each block pair that involves its block, and one pandas task per
+    block pair computes the pairwise-complete correlations (pandas ``corr``).
+    A task therefore holds at most sessions x 2 * ``block`` returns, whatever
+    the size of the set, and the rows are never expanded into pairs.
+    Pairs with fewer than two shared sessions are left out; a constant series
+    has a null correlation.
     """
-    syms = sorted(set(symbols))
-    if len(syms) > max_symbols:
-        raise ValueError(f"correlation_matrix needs a bounded symbol set, got {len(syms)} > {max_symbols}")
-    if len(syms) < 2:
-        spark = bars.sparkSession
-        return spark.createDataFrame([], "symbol_a string, symbol_b string, n bigint, corr double")
-    wide = (with_return(bars.filter(C("symbol").isin(syms))).filter(C("r").isNotNull())
-            .groupBy("time").pivot("symbol", syms).agg(F.first("r")))
-    aggs, items = [], []
-    for i, a in enumerate(syms):
-        for j in range(i + 1, len(syms)):
-            b = syms[j]
-            both = C(f"`{a}`").isNotNull() & C(f"`{b}`").isNotNull()
-            xa, xb = F.when(both, C(f"`{a}`")), F.when(both, C(f"`{b}`"))
-            aggs += [F.count_if(both).alias(f"n_{i}_{j}"),
-                     F.covar_samp(xa, xb).alias(f"c_{i}_{j}"),
-                     F.stddev_samp(xa).alias(f"sa_{i}_{j}"), F.stddev_samp(xb).alias(f"sb_{i}_{j}")]
-            items.append(F.struct(F.lit(a).alias("symbol_a"), F.lit(b).alias("symbol_b"), C(f"n_{i}_{j}").alias("n"),
-                                  F.when(C(f"sa_{i}_{j}") * C(f"sb_{i}_{j}") > 0,
-                                         C(f"c_{i}_{j}") / (C(f"sa_{i}_{j}") * C(f"sb_{i}_{j}"))).alias("corr")))
-    one = wide.agg(*aggs)
-    return one.select(F.inline(F.array(*items))).filter(C("n") >= 2)
+    spark = bars.sparkSession
+    if isinstance(symbols, list):
+        symbols = spark.createDataFrame([(s_,) for s_ in sorted(set(symbols))], "symbol string")
+    ids = symbols.select("symbol").distinct()
+    # The chosen set is a dimension (an index group, a watch list): one ordered pass numbers it.
+    ids = ids.select("symbol", (F.row_number().over(W.Window.orderBy("symbol")) - 1).alias("_i"),
+                     F.count("*").over(W.Window.partitionBy()).alias("_k"))
+    rets = (with_return(bars.join(ids.select("symbol"), "symbol", "left_semi")).filter(C("r").isNotNull())
+            .join(ids, "symbol"))
+    blk = F.floor(C("_i") / F.lit(block))
+    blocks = F.floor((C("_k") - 1) / F.lit(block))
+    spread = rets.select("symbol", "time", "r", "_i", blk.alias("_b"),
+                         F.explode(F.sequence(F.lit(0).cast("long"), blocks)).alias("_x"))
+    spread = spread.select("symbol", "time", "r", "_i", F.least("_b", "_x").alias("_p"),
+                           F.greatest("_b", "_x").alias("_q"))
+    return spread.groupBy("_p", "_q").applyInPandas(lambda pdf: _block_corr(pdf, block), CORR_SCHEMA)
 
 
 def all_returns(bars: DataFrame) -> DataFrame:

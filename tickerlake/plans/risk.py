@@ -42,8 +42,8 @@ def beta_alpha(spark: SparkSession, root: str, index_code: str = "XALLIDX") -> D
 
 
 def correlation_matrix(spark: SparkSession, root: str, group: str = "TOP30X") -> DataFrame:
-    members = RF.group_members(C.table(spark, root, "listing"), group).distinct().limit(201).collect()
-    return RK.correlation_matrix(C.clean_bars(spark, root), [r["symbol"] for r in members])
+    members = RF.group_members(C.table(spark, root, "listing"), group)
+    return RK.correlation_matrix(C.clean_bars(spark, root), members)
 
 
 def histogram(spark: SparkSession, root: str, bins: int = 50) -> DataFrame:
