@@ -19,33 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickerlake.llm.words import NOT_ALPHANUMERIC, Words, chain, split_words
+from tickerlake.llm.words import NOT_ALPHANUMERIC, Lookup, Words, chain, split_words
 
 WINDOW = 10
 SHINGLE = 3
 BLOCK_CHARS = 4_000_000
-_FILTER = 1 << 18
-
-
-@dataclass
-class Lookup:
-    """Finds which of many keys are in a small sorted set; a bit table turns most others away first."""
-
-    keys: np.ndarray
-    seen: np.ndarray
-
-    @classmethod
-    def of(cls, keys: np.ndarray) -> Lookup:
-        seen = np.zeros(_FILTER, bool)
-        seen[keys & np.uint64(_FILTER - 1)] = True
-        return cls(np.unique(keys), seen)
-
-    def places(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(positions in ``keys`` of members, their places in the set)."""
-        at = np.flatnonzero(self.seen[keys & np.uint64(_FILTER - 1)])
-        place = np.minimum(np.searchsorted(self.keys, keys[at]), len(self.keys) - 1)
-        same = self.keys[place] == keys[at] if len(self.keys) else np.zeros(len(at), bool)
-        return at[same], place[same]
 
 
 @dataclass
