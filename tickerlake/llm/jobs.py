@@ -9,12 +9,13 @@ from are told apart from held-out ones by a checksum of doc_id.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import decontaminate, exact, language, near_copies, packing
-from tickerlake.llm.stage import read
+from tickerlake.llm import decontaminate, exact, katz, language, licences, near_copies, packing, quality, toxicity, warc
+from tickerlake.llm.stage import new_folder, read
 
 
 def remainder(of: int, key: str = "doc_id") -> Column:
@@ -55,3 +56,35 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def default_vocabulary() -> str:
     """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality, learned from the labels not held out."""
+    scores = quality.score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"), remainder(5) != 0)
+    return scores.select("doc_id", (remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives, read them back, and return the ordered capture history."""
+    archives = new_folder(spark, "archives")
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    warc.write_archives(read(spark, folder, "pages"), archives, F.lit(now))
+    return warc.ordered_history(warc.read_archives(spark, archives)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive", "offset")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels not held out."""
+    scores = toxicity.score_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels"), remainder(3) != 1)
+    return scores.select("doc_id", (remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents and the family of its licence."""
+    return licences.licence_notices(read(spark, folder, "documents"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a backoff model of the documents not held out."""
+    scores = katz.score_texts(read(spark, folder, "documents"), remainder(7) != 2)
+    return scores.withColumn("held_out", remainder(7) == 2)
