@@ -7,8 +7,9 @@ counting bits, corrected for the quarter of unequal minima whose low bits agree
 by chance.  Pairs that may reach the threshold are confirmed on the full sets.
 
 Groups of thousands of near copies are never expanded into all pairs.  A
-band's members are first compared with its smallest one.  Only members that
-this leaves in different components are then compared with each other.
+band's members are first compared with its smallest one, then, in a few turns,
+with one member that this has left in another component.  Only members still in
+different components after that are compared with each other, by their bits.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ SHINGLE = 5
 PERCENT = 80
 BANDS, ROWS = 32, 5
 HASHES = BANDS * ROWS
-#: Five standard deviations below the threshold, for 160 two-bit minima.
-SLACK = 0.19
+#: Four standard deviations below the threshold, for 160 two-bit minima.
+SLACK = 0.15
+TURNS = 2
 BLOCK = 4096
 _LANES = 0x5555555555555555
 _ODD = mix(np.arange(1, HASHES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
@@ -151,18 +153,27 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT)
     stars = members.filter("id <> a").select("a", F.col("id").alias("b")).distinct()
     stars = stars.join(sketch("a"), "a").join(sketch("b"), "b").filter(likely(percent))
     links = staged(confirmed(stars, docs, shingle, percent), "stars")
-    roots = components(links)
-
-    open_members = members.filter("members > 2").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    split = open_members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
+    for turn in range(TURNS + 1):
+        roots = components(links)
+        rooted = members.filter("members > 2").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        split = rooted.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).filter("least <> most")
+        rooted = staged(rooted.join(split.select("band", "least"), "band"), "rooted")
+        if turn == TURNS or rooted.isEmpty():
+            break
+        chosen = F.struct(F.xxhash64("id", F.lit(turn)), "id", "root")
+        leaders = rooted.filter("root <> least").groupBy("band").agg(F.min(chosen).alias("leader"))
+        pairs = rooted.join(leaders, "band").filter("root <> leader.root").select(F.col("leader.id").alias("a"), F.col("id").alias("b"))
+        pairs = pairs.distinct().join(sketch("a"), "a").join(sketch("b"), "b").filter(likely(percent))
+        found = staged(confirmed(pairs, docs, shingle, percent), "found")
+        if found.isEmpty():
+            break
+        links = staged(links.unionByName(found), "linked")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    rest = open_members.filter("id <> a").join(split.select("band"), "band", "left_semi").select("band", "id", "root", own.alias("own"), F.explode(
-        F.sequence(F.lit(0), blocks - 1)).alias("other")).select(
-        "band", "id", "root", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    rest = rest.join(alone.select("id", "size", "bits"), "id")
-    sides = [rest.select("band", "low", "high", *(F.col(c).alias(f"{side}_{c}") for c in ("id", "root", "size", "bits", "own")))
-             for side in ("a", "b")]
+    rest = rooted.filter("id <> a").join(alone.select("id", "size", "bits"), "id").select(
+        "band", "id", "root", "size", "bits", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    sides = [rest.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                         *(F.col(c).alias(f"{side}_{c}") for c in ("id", "root", "size", "bits", "own"))) for side in ("a", "b")]
     crossing = (F.col("a_id") < F.col("b_id")) & (F.col("a_root") != F.col("b_root")) & (
         (F.col("low") == F.col("high")) | (F.col("a_own") != F.col("b_own")))
     others = sides[0].join(sides[1], ["band", "low", "high"]).filter(crossing & likely(percent)).select(
