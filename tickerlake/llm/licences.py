@@ -51,6 +51,7 @@ class Notices:
         self.families = sorted(templates)
         notices = [(k, split_words(pa.array([t]), NOT_ALPHANUMERIC).keys) for k, f in enumerate(self.families) for t in templates[f]]
         self.pairs = [(k, np.unique(chain(keys, 2))) for k, keys in notices]
+        self.telling = Lookup.of(np.concatenate([pairs for _, pairs in self.pairs]))
         self.known = Lookup.of(np.concatenate([grams(keys) for _, keys in notices]))
         chance, rows, target = np.random.default_rng(seed), [], []
         for k, keys in notices:
@@ -75,6 +76,8 @@ class Notices:
     def _shared(self, keys: np.ndarray, families: Iterable[int]) -> float:
         """The largest share of a template's word pairs, over the templates of these families, that a paragraph has."""
         own = chain(keys, 2)
+        if not len(self.telling.places(own)[0]):
+            return 0.0
         return max(float(np.isin(pairs, own).mean()) for k, pairs in self.pairs if k in families)
 
     def _fit(self, rows: list[np.ndarray], target: np.ndarray, rounds: int = 2000) -> None:
@@ -117,11 +120,10 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     model = docs.sparkSession.sparkContext.broadcast(Notices([row["line"][:2000] for row in lines.collect()]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        telling = Lookup.of(np.concatenate([pairs for _, pairs in model.value.pairs]))
         for batch in batches:
             words = split_words(batch.column(1), NOT_ALPHANUMERIC)
             rows = []
-            at = telling.places(chain(words.keys, 2))[0]
+            at = model.value.telling.places(chain(words.keys, 2))[0]
             breaks = np.flatnonzero(words.data == 10)
             text = np.searchsorted(words.first, at, "right") - 1
             line = np.searchsorted(breaks, words.starts[at])
