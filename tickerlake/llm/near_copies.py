@@ -78,7 +78,7 @@ def signatures(docs: DataFrame, shingle: int) -> DataFrame:
                 least = minima([sets[k] for k in full])
                 grouped = least.reshape(len(full), BANDS, ROWS).astype(np.uint64)
                 keys = chain(np.moveaxis(grouped, 2, 0), ROWS)[0] + np.arange(BANDS, dtype=np.uint64)
-                bits = ((least & 3).astype(np.uint64).reshape(len(full), -1, 32) << lanes).sum(axis=2, dtype=np.uint64)
+                bits = ((least & 3).astype(np.uint64).reshape(len(full), HASHES // 32, 32) << lanes).sum(axis=2, dtype=np.uint64)
                 bands, packed = [[]] * len(sets), [[]] * len(sets)
                 for k, own, low in zip(full, mix(keys).view(np.int64).tolist(), bits.view(np.int64).tolist(), strict=True):
                     bands[k], packed[k] = own, low
