@@ -176,7 +176,8 @@ def cci_mad(bars: DataFrame, n: int = 14, c: float = 0.015, mad_n: int = 30) ->
     df = bars.withColumn("_tp", (C("high") + C("low") + C("close")) / 3)
     df = df.withColumns({"_md": _mean_abs_dev("_tp", n), "mad": _mean_abs_dev("close", mad_n),
                          "_m": W.rolling_mean("_tp", n)})
-    df = df.withColumn("cci", F.when(C("_md") != 0, (C("_tp") - C("_m")) / (c * C("_md"))))
+    moved = F.max("_tp").over(W.rows(n)) != F.min("_tp").over(W.rows(n))
+    df = df.withColumn("cci", F.when(moved & (C("_md") != 0), (C("_tp") - C("_m")) / (c * C("_md"))))
     return df.select("symbol", "time", "cci", "mad")
 
 
@@ -330,7 +331,7 @@ def volume_flow(bars: DataFrame, cmf_n: int = 20, mfi_n: int = 14) -> DataFrame:
         "_obv_step": F.when(C("_chg").isNull(), C("volume")).otherwise(F.signum("_chg").cast("long") * C("volume")),
         "_mf": C("_tp") * C("volume"),
         "_dtp": C("_tp") - W.prev("_tp"),
-        "_nvi_f": F.when(C("volume") < C("_pv"), C("close") / W.prev("close")).otherwise(F.lit(1.0)),
+        "_nvi_f": F.when(C("volume") < C("_pv"), F.try_divide("close", W.prev("close"))).otherwise(F.lit(1.0)),
     })
     cum = W.cumulative()
     vsum = F.sum("volume").over(W.rows(cmf_n))

@@ -84,7 +84,8 @@ def top_movers(merged: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_volume_spikes(merged: DataFrame, n: int = 20, k: int = 10) -> DataFrame:
-    mean = W.rolling_mean(C("volume").cast("double"), n)
+    span = W.rows(n)
+    mean = F.when(F.count(F.lit(1)).over(span) == n, F.avg("volume").over(span))
     df = merged.withColumn("ratio", F.try_divide(100.0 * C("volume"), mean))
     return _top(df, ["time"], C("ratio"), k).select("time", C("rank").cast("int"), "symbol", "volume", "ratio")
 

@@ -132,7 +132,7 @@ def restatement_check(raw: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     return out.withColumn("needs_reload", F.coalesce(C("max_rel_change") > tolerance, F.lit(False)))
 
 
-_ORDERABLE = (T.NumericType, T.DateType, T.TimestampType)
+_ORDERABLE = (T.NumericType, T.DateType)
 
 
 def profile_table(df: DataFrame) -> DataFrame:

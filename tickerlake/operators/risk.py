@@ -42,7 +42,7 @@ def equity_curve(closes: DataFrame) -> DataFrame:
 
 def drawdown(bars: DataFrame) -> DataFrame:
     peak = F.max("close").over(W.cumulative())
-    df = bars.withColumn("drawdown", (C("close") - peak) / peak)
+    df = bars.withColumn("drawdown", F.try_divide(C("close") - peak, peak))
     return df.select("symbol", "time", "drawdown", F.min("drawdown").over(W.cumulative()).alias("max_drawdown"))
 
 

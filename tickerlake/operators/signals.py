@@ -136,7 +136,7 @@ def trade_stats(trades: DataFrame) -> DataFrame:
 def _pair_columns(bars: DataFrame, shorts=SHORTS, longs=LONGS) -> tuple[DataFrame, list[tuple[int, int]]]:
     lengths = sorted(set(shorts) | set(longs))
     df = W.with_exact_windows(bars, "close", lengths, above=False, prefix="_sma")
-    df = df.withColumn("_r", C("close") / W.prev("close") - 1.0)
+    df = df.withColumn("_r", F.try_divide("close", W.prev("close")) - 1.0)
     pairs = [(s, lg) for s in shorts for lg in longs]
     df = df.withColumns({f"_sig{s}_{lg}": F.coalesce((C(f"_sma{s}") > C(f"_sma{lg}")).cast("int"), F.lit(0))
                          for s, lg in pairs})

@@ -1,7 +1,7 @@
 """Stream sources and the trade-stream preparation shared by the streaming jobs.
 
-A table folder is read as a file stream: every Parquet file named like the
-table that lands in the folder becomes input, oldest first.  The stored
+A table, one Parquet file or a folder of part files, is read as a file stream:
+every file that lands in it becomes input, oldest first.  The stored
 tables keep rows in arrival order, so a stream over them replays the feed.
 
 Trade preparation (``counted_trades``) applies the lateness rule row by row
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlake.schemas import TABLES
+from tickerlake.sources.tables import table_path
 
 C = F.col
 
@@ -28,11 +29,15 @@ LATENESS = "10 minutes"
 
 def table_stream(spark: SparkSession, root: str, name: str, schema: T.StructType | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of table ``name`` from the folder ``root`` (files named ``<name>*.parquet``)."""
-    reader = spark.readStream.schema(schema or TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream of table ``name`` under ``root``, stored as one file or as a folder of part files.
+
+    The path is given as a pattern that only the table matches, because Spark
+    takes a plain path for a folder.
+    """
+    reader = spark.readStream.schema(schema or TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return reader.parquet(f"{table_path(root, name)[:-1]}[t]")
 
 
 def folder_stream(spark: SparkSession, folder: str, schema: T.StructType,
