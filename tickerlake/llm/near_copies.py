@@ -9,7 +9,8 @@ by chance.  Pairs that may reach the threshold are confirmed on the full sets.
 Groups of thousands of near copies are never expanded into all pairs.  A
 band's members are first compared with its smallest one, then, in a few turns,
 with one member that this has left in another component.  Only members still in
-different components after that are compared with each other, by their bits.
+different components after that are compared with each other, by their bits and
+in one of the bands they share.
 """
 
 from __future__ import annotations
@@ -28,9 +29,8 @@ from tickerlake.llm.words import SPACE, chain, mix, split_words
 SHINGLE = 5
 PERCENT = 80
 BANDS, ROWS = 32, 5
-HASHES = BANDS * ROWS
-#: Four standard deviations below the threshold, for 160 two-bit minima.
-SLACK = 0.15
+#: The bands' minima give a first estimate of a pair's similarity; those of all hash functions a finer one.
+BANDED, HASHES = BANDS * ROWS, 1024
 TURNS = 2
 BLOCK = 4096
 _LANES = 0x5555555555555555
@@ -66,7 +66,7 @@ def minima(sets: list[np.ndarray]) -> np.ndarray:
 
 def signatures(docs: DataFrame, shingle: int) -> DataFrame:
     """Per document: doc_id, n_shingles, a 128-bit key of its shingle set, band keys and packed low bits."""
-    schema = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits array<long>"
+    schema = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits array<long>, more array<long>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lanes = np.arange(0, 64, 2, dtype=np.uint64)
@@ -76,30 +76,47 @@ def signatures(docs: DataFrame, shingle: int) -> DataFrame:
                 sets = shingle_sets(part.column(1), shingle)
                 full = [k for k, s in enumerate(sets) if len(s)]
                 least = minima([sets[k] for k in full])
-                grouped = least.reshape(len(full), BANDS, ROWS).astype(np.uint64)
+                grouped = least[:, :BANDED].reshape(len(full), BANDS, ROWS).astype(np.uint64)
                 keys = chain(np.moveaxis(grouped, 2, 0), ROWS)[0] + np.arange(BANDS, dtype=np.uint64)
                 bits = ((least & 3).astype(np.uint64).reshape(len(full), HASHES // 32, 32) << lanes).sum(axis=2, dtype=np.uint64)
-                bands, packed = [[]] * len(sets), [[]] * len(sets)
+                bands, packed, more = [[]] * len(sets), [[]] * len(sets), [[]] * len(sets)
                 for k, own, low in zip(full, mix(keys).view(np.int64).tolist(), bits.view(np.int64).tolist(), strict=True):
-                    bands[k], packed[k] = own, low
+                    bands[k], packed[k], more[k] = own, low[:BANDED // 32], low[BANDED // 32:]
                 sums = [np.array([s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64)]).view(np.int64).tolist() for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([s[0] for s in sums], pa.int64()),
                      pa.array([s[1] for s in sums], pa.int64()), pa.array(bands, pa.list_(pa.int64())),
-                     pa.array(packed, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits"])
+                     pa.array(packed, pa.list_(pa.int64())), pa.array(more, pa.list_(pa.int64()))],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "bits", "more"])
 
     return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(run, schema)
 
 
-def likely(percent: int, a: str = "a", b: str = "b") -> Column:
-    """Whether sizes and low bits of two sketches allow a similarity of ``percent``."""
+def _unequal(x: Column, y: Column) -> Column:
+    """How many of the two-bit fields of two numbers differ."""
+    x = x.bitwiseXOR(y)
+    return F.bit_count((x.bitwiseOR(F.shiftrightunsigned(x, 1))).bitwiseAND(F.lit(_LANES)))
+
+
+def _estimated(unequal: Column, hashes: int, percent: int) -> Column:
+    """Whether a similarity of ``percent`` is at most four standard deviations above the one that ``unequal`` low bits suggest."""
+    equal = 0.25 + 0.75 * percent / 100
+    return (1 - unequal / hashes - 0.25) / 0.75 >= percent / 100 - 4 * (equal * (1 - equal) / hashes) ** 0.5 / 0.75
+
+
+def likely(percent: int) -> Column:
+    """Whether sizes and the bands' low bits of two sketches a and b allow a similarity of ``percent``."""
     unequal = F.lit(0)
-    for k in range(HASHES // 32):
-        x = F.col(f"{a}_bits")[k].bitwiseXOR(F.col(f"{b}_bits")[k])
-        unequal = unequal + F.bit_count((x.bitwiseOR(F.shiftrightunsigned(x, 1))).bitwiseAND(F.lit(_LANES)))
-    similarity = (1 - unequal / HASHES - 0.25) / 0.75
-    small, large = F.least(f"{a}_size", f"{b}_size"), F.greatest(f"{a}_size", f"{b}_size")
-    return (100 * small >= percent * large) & (similarity >= percent / 100 - SLACK)
+    for k in range(BANDED // 32):
+        unequal = unequal + _unequal(F.col("a_bits")[k], F.col("b_bits")[k])
+    small, large = F.least("a_size", "b_size"), F.greatest("a_size", "b_size")
+    return (100 * small >= percent * large) & _estimated(unequal, BANDED, percent)
+
+
+def likelier(percent: int) -> Column:
+    """``likely`` by the low bits of the other hash functions."""
+    unequal = F.aggregate(F.zip_with("a_more", "b_more", _unequal), F.lit(0), lambda total, n: total + n)
+    return _estimated(unequal, HASHES - BANDED, percent)
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -141,7 +158,7 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT)
     equal = staged(equal.filter("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b")).distinct(), "equal")
     alone = sketches.filter("doc_id is not null and n_shingles > 0").join(
         equal.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
-    alone = staged(alone.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bits", "bands")
+    alone = staged(alone.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bits", "more", "bands")
                    .dropDuplicates(["id"]), "alone")
     bands = alone.select("id", F.explode("bands").alias("band"))
     first = bands.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("members")).filter("members > 1")
@@ -169,14 +186,15 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT)
             break
         links = staged(links.unionByName(found), "linked")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    rest = rooted.filter("id <> a").join(alone.select("id", "size", "bits"), "id").select(
-        "band", "id", "root", "size", "bits", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own"),
+    rest = rooted.filter("id <> a").join(alone, "id").select(
+        "band", "id", "root", "size", "bits", "more", "bands", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     sides = [rest.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                         *(F.col(c).alias(f"{side}_{c}") for c in ("id", "root", "size", "bits", "own"))) for side in ("a", "b")]
+                         *(F.col(c).alias(f"{side}_{c}") for c in ("id", "root", "size", "bits", "more", "bands", "own"))) for side in ("a", "b")]
     crossing = (F.col("a_id") < F.col("b_id")) & (F.col("a_root") != F.col("b_root")) & (
         (F.col("low") == F.col("high")) | (F.col("a_own") != F.col("b_own")))
-    others = sides[0].join(sides[1], ["band", "low", "high"]).filter(crossing & likely(percent)).select(
+    once = F.array_min(F.array_intersect("a_bands", "b_bands")) == F.col("band")
+    others = sides[0].join(sides[1], ["band", "low", "high"]).filter(crossing & likely(percent) & likelier(percent) & once).select(
         F.col("a_id").alias("a"), F.col("b_id").alias("b"))
     more = confirmed(others, docs, shingle, percent)
 
