@@ -56,11 +56,22 @@ def strip_tags(c: Column) -> Column:
     return F.regexp_replace(c, r"<[^>]*>", "")
 
 
+def _character(entity: Column) -> Column:
+    """The character of a decimal or hexadecimal entity; an ampersand stays an entity, and so does an impossible code."""
+    digits = F.regexp_extract(entity, "([0-9A-Fa-f]+);", 1)
+    code = F.when(F.lower(entity).startswith("&#x"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("int")
+    possible = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    return (F.when(code == 38, "&amp;")
+            .when(possible, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")).otherwise(entity))
+
+
 def decode_entities(c: Column) -> Column:
-    """The five predefined XML entities and the numeric apostrophe; ``&amp;`` last."""
-    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&#39;", "'"), ("&amp;", "&")):
+    """The five predefined XML entities and numeric ones; ``&amp;`` last."""
+    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'")):
         c = F.replace(c, F.lit(ent), F.lit(ch))
-    return c
+    numeric = F.array_distinct(F.regexp_extract_all(c, F.lit("&#(?:[0-9]+|[xX][0-9A-Fa-f]+);"), F.lit(0)))
+    c = F.when(F.contains(c, F.lit("&#")), F.aggregate(numeric, c, lambda text, e: F.replace(text, e, _character(e)))).otherwise(c)
+    return F.replace(c, F.lit("&amp;"), F.lit("&"))
 
 
 def element(text: Column, name: str) -> Column:

@@ -46,10 +46,10 @@ def trend_signals(bars: DataFrame, fast: int = 20, slow: int = 50, adx_min: floa
 
 def mean_reversion_signals(bars: DataFrame, n: int = 20, k: float = 2.0, low_rsi: float = 30, high_rsi: float = 70) -> DataFrame:
     df = scan(bars.select("symbol", "time", "close"), lambda p: {"_rsi": R.rsi(arr(p, "close"), 14)}, {"_rsi": "double"})
-    df = I.bbands_columns(df, n, k)
+    df = W.with_exact_windows(I.bbands_columns(df, n, k), "close", [n], above=False, prefix="_mean")
     return df.select("symbol", "time",
                      _flag((C("close") <= C("lower")) & (C("_rsi") < low_rsi)).alias("buy"),
-                     _flag((C("close") >= C("middle")) | (C("_rsi") > high_rsi)).alias("sell"))
+                     _flag((C("close") >= C(f"_mean{n}")) | (C("_rsi") > high_rsi)).alias("sell"))
 
 
 def momentum_signals(bars: DataFrame, roc_n: int = 9) -> DataFrame:

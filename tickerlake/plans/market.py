@@ -9,6 +9,7 @@ from tickerlake.operators import flows as FL
 from tickerlake.operators import fundamentals as FU
 from tickerlake.operators import market as M
 from tickerlake.operators import reference as RF
+from tickerlake.operators import screener as SC
 from tickerlake.operators import trades as TR
 from tickerlake.plans import common as C
 from tickerlake.sources.bars import BAR_COLUMNS
@@ -82,6 +83,11 @@ def liquidity_universe(spark: SparkSession, root: str, days: int = 50, top: int
     return M.liquidity_universe(C.merged(spark, root), days, top, as_of)
 
 
+def screener_features(spark: SparkSession, root: str) -> DataFrame:
+    """Liquidity, momentum and trend features of every symbol, its strength measured against the broad index."""
+    return SC.screener_features(C.merged(spark, root), C.index_close(spark, root))
+
+
 def screen_features(spark: SparkSession, root: str) -> DataFrame:
     last = M.latest_bar(M.with_changes(C.merged(spark, root)))
     ex = C.table(spark, root, "listing").select("symbol", F.upper(F.trim("exchange")).alias("exchange"))
