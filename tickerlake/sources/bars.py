@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlake.sources.tables import write_table
+
 BAR_COLUMNS = ["symbol", "time", "open", "high", "low", "close", "volume"]
 
 
@@ -56,19 +58,8 @@ def write_bars(df: DataFrame, path: str, partition_by: str | None = "year", fmt:
     With ``partition_by='year'`` a ``year`` folder column is derived and only the
     partitions present in ``df`` are replaced (dynamic partition overwrite).
     """
-    out = df
-    writer_cols = []
-    if partition_by == "year":
-        out = out.withColumn("year", F.year("time"))
-        writer_cols = ["year"]
-    elif partition_by:
-        writer_cols = [partition_by]
-    out = out.repartition(*[F.col(c) for c in writer_cols]) if writer_cols else out
-    out = out.sortWithinPartitions("symbol", "time")
-    w = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").format(fmt)
-    if writer_cols:
-        w = w.partitionBy(*writer_cols)
-    w.save(path)
+    out = df.withColumn("year", F.year("time")) if partition_by == "year" else df
+    write_table(out, path, [partition_by] if partition_by else None, fmt, ["symbol", "time"])
 
 
 def refresh_bar_table(spark, table_path: str, stored: DataFrame, incoming: DataFrame, universe: DataFrame,
@@ -92,7 +83,5 @@ def refresh_bar_table(spark, table_path: str, stored: DataFrame, incoming: DataF
     touched = stored.filter(F.year("time").isin(years))
     merged = upsert_bars(touched.select(*BAR_COLUMNS, "fetched_at"), kept.select(*BAR_COLUMNS, "fetched_at"))
     write_bars(merged, staging_path, partition_by="year")
-    staged = spark.read.parquet(staging_path)
-    (staged.repartition("year").sortWithinPartitions("symbol", "time").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(table_path))
+    write_bars(spark.read.parquet(staging_path), table_path, partition_by="year")
     return {"start_date": start, "years": years}

@@ -74,14 +74,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 order_by: list[str] | None = None) -> None:
     """Write ``df`` split by ``partition_by`` (only the partitions present are replaced), in ``order_by`` order.
 
-    Rows are clustered by the partition columns first, so each task writes few
-    files; CSV gets a header row.
+    Tasks take ranges of the partition columns and the order, so each writes
+    few files and a large partition is shared among many; CSV gets a header row.
     """
-    out = df
-    if partition_by:
-        out = out.repartition(*partition_by)
-    if order_by:
-        out = out.sortWithinPartitions(*order_by)
+    keys = [*(partition_by or []), *(order_by or [])]
+    out = df.repartitionByRange(*keys) if partition_by else df
+    if keys:
+        out = out.sortWithinPartitions(*keys)
     w = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         w = w.partitionBy(*partition_by)
