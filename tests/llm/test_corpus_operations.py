@@ -108,6 +108,38 @@ def test_near_copies_equal_all_pairs(spark):
     assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(root))
 
 
+def linked(texts, n=2, percent=80):
+    """The smallest text number that links of ``percent`` similar shingle sets lead to, by comparing all pairs."""
+    sets = [{tuple(w[i:i + n]) for i in range(len(w) - n + 1)} for w in (t.split() for t in texts)]
+    pairs = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= percent * len(a | b)]
+    root, last = list(range(len(texts))), None
+    while root != last:
+        last = list(root)
+        for i, j in pairs:
+            root[i] = root[j] = min(root[i], root[j])
+    return root
+
+
+def test_short_near_copies_equal_all_pairs(spark):
+    chance, texts = random.Random(5), []
+    for group in range(120):
+        words = [f"w{group}x{k}" for k in range(12)]
+        for _ in range(6):
+            start = chance.randrange(3)
+            texts.append(" ".join(words[start:start + chance.randrange(5, 13)]))
+    rows = near_copies.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(linked(texts)))
+
+
+def test_sketches_of_short_texts_pass_at_the_threshold(spark):
+    texts = [(2 * k + more, " ".join(f"w{k}x{i}" for i in range(5 + more))) for k in range(1000) for more in (0, 1)]
+    rows = near_copies.signatures(spark.createDataFrame(texts, "doc_id long, text string"), 2)
+    a, b = (rows.filter(F.col("doc_id") % 2 == side).select(
+        F.floor(F.col("doc_id") / 2).alias("k"), F.col("n_shingles").alias(f"{name}_size"), F.col("bits").alias(f"{name}_bits"),
+        F.col("more").alias(f"{name}_more")) for side, name in enumerate("ab"))
+    assert a.join(b, "k").filter(near_copies.likely(80) & near_copies.likelier(80)).count() >= 998
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, 101)]
     found = {r["id"]: r["root"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -1,10 +1,11 @@
 """Near-duplicate documents by b-bit MinHash.
 
 Every document's set of word shingles is reduced to the minima of many hash
-functions.  Bands of whole minima propose pairs; of each minimum only the low
-two bits are kept for comparing them, so a pair's similarity is estimated by
-counting bits, corrected for the quarter of unequal minima whose low bits agree
-by chance.  Pairs that may reach the threshold are confirmed on the full sets.
+functions.  Bands of whole minima propose pairs; of each minimum, once its bits
+are mixed, only the low two are kept for comparing them, so a pair's similarity
+is estimated by counting bits, corrected for the quarter of unequal minima whose
+low bits agree by chance.  Unmixed, the low bits of two shingles' hashes would
+agree for all hash functions or for none.  Pairs that may reach the threshold are confirmed on the full sets.
 
 Groups of thousands of near copies are never expanded into all pairs.  A
 band's members are first compared with its smallest one, then, in a few turns,
@@ -78,7 +79,8 @@ def signatures(docs: DataFrame, shingle: int) -> DataFrame:
                 least = minima([sets[k] for k in full])
                 grouped = least[:, :BANDED].reshape(len(full), BANDS, ROWS).astype(np.uint64)
                 keys = chain(np.moveaxis(grouped, 2, 0), ROWS)[0] + np.arange(BANDS, dtype=np.uint64)
-                bits = ((least & 3).astype(np.uint64).reshape(len(full), HASHES // 32, 32) << lanes).sum(axis=2, dtype=np.uint64)
+                low = mix(least.astype(np.uint64)) & np.uint64(3)
+                bits = (low.reshape(len(full), HASHES // 32, 32) << lanes).sum(axis=2, dtype=np.uint64)
                 bands, packed, more = [[]] * len(sets), [[]] * len(sets), [[]] * len(sets)
                 for k, own, low in zip(full, mix(keys).view(np.int64).tolist(), bits.view(np.int64).tolist(), strict=True):
                     bands[k], packed[k], more[k] = own, low[:BANDED // 32], low[BANDED // 32:]
