@@ -191,21 +191,31 @@ def test_losers_tree_merges():
         assert list(warc.merge_runs([iter(r) for r in runs])) == sorted(x for r in runs for x in r)
 
 
-def test_backoff_probabilities_sum_to_one(spark):
-    singles = np.array([5.0, 3.0, 6.0, 4.0])
-    pairs = [(1 * katz.WIDTH + 2, 3), (2 * katz.WIDTH + 3, 4), (2 * katz.WIDTH + 0, 2), (3 * katz.WIDTH + 1, 1)]
-    pairs += [(0 * katz.WIDTH + t, 1) for t in range(4)]
-    model = katz.Backoff(singles, spark.createDataFrame(pairs, "key long, n long"))
-    seen = dict(pairs)
-    for history in range(4):
-        total = 0.0
-        for token in range(4):
-            key = np.array([history * katz.WIDTH + token])
-            log = model.fallback(np.array([history]), np.array([token]))
-            if int(key[0]) in seen:
-                log = log + model.gain(key, np.array([seen[int(key[0])]]))
-            total += 10 ** float(log[0])
-        assert total == pytest.approx(1)
+@pytest.mark.parametrize("frequent", [2, katz.FREQUENT])
+def test_backoff_probabilities_sum_to_one(spark, monkeypatch, frequent):
+    """The probabilities after a history, read from scores of texts around it; "u" is a word never seen in training."""
+    monkeypatch.setattr(katz, "FREQUENT", frequent)
+    taught = ["a b a b c", "b a c d", "a b", "d", "a a b d c a"]
+    kinds, histories = ["a", "b", "c", "d", "u"], ["a", "b", "c", "d"]
+    asked = sorted({"", "u", *kinds, *(f"u {w} u" for w in kinds), *(f"u {x}" for x in histories),
+                    *(f"u {x} {w} u" for x in histories for w in kinds)})
+    rows = [(k, t, True) for k, t in enumerate(taught)] + [(100 + k, t, False) for k, t in enumerate(asked)]
+    found = {r["doc_id"]: r for r in katz.score_texts(spark.createDataFrame(rows, "doc_id long, text string, use boolean"), F.col("use")).collect()}
+    score = {t: found[100 + k]["score"] for k, t in enumerate(asked)}
+    base = {t: found[100 + k]["base_score"] for k, t in enumerate(asked)}
+    own = {w: base[w] - base[""] for w in kinds}
+    assert sum(10 ** p for p in [*own.values(), base[""]]) == pytest.approx(1)
+    for x in histories:
+        after = [score[f"u {x} {w} u"] - score[f"u {w} u"] + own[w] - own[x] for w in kinds]
+        after.append(score[f"u {x}"] - score["u"] + base[""] - own[x])
+        assert sum(10 ** p for p in after) == pytest.approx(1)
+
+
+def test_pairs_of_rare_words_are_counted(spark):
+    common = " ".join(f"w{k}" for k in range(17_000))
+    rows = [(1, common), (2, common), (3, "rare pair"), (4, "pair rare")]
+    found = {r["doc_id"]: r for r in katz.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 4).collect()}
+    assert found[3]["base_score"] == pytest.approx(found[4]["base_score"]) and found[3]["score"] > found[4]["score"] + 3
 
 
 def test_held_out_accuracy(spark, sf001):

@@ -1,19 +1,20 @@
 """A Katz backoff language model over a corpus, and the probability it gives each document.
 
-Every word of the training texts is counted.  The most frequent words are
-contexts of their own; all others form one class, within which a word's
-probability follows from its count.  Pairs of contexts are counted with
-Good-Turing discounts; what the discounts free is spread over the pairs never
-seen, by a backoff weight per history that makes its probabilities sum to one.
-
-Word and pair counts are stored as tables split by key.  The most frequent
-entries, a fixed number, are broadcast, so scoring shuffles only a text's rare
-words and pairs, whose keys cannot be hot.
+Every word of the training texts and every pair of neighbouring words is
+counted.  Pair counts are lowered by Good-Turing discounts; what the discounts
+free is spread over the pairs never seen, by a backoff weight per history that
+makes its probabilities sum to one.
+
+A document's score is the sum of its words' own log probabilities, the backoff
+weights of its histories, and for every pair seen in training what that pair has
+above its fallback.  Counts are stored as tables split by key.  The most frequent
+words and pairs, a fixed number, are broadcast; all others are looked up by
+joins, whose keys cannot be hot.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.llm.stage import staged
-from tickerlake.llm.words import split_words
+from tickerlake.llm.words import chain, split_words
 
-CONTEXTS = 1 << 14
 FREQUENT = 1 << 18
-OTHER, END = 0, 1
-WIDTH = 1 << 15
+#: Frequent words have their rank as code, the end of a text has this one; the codes of all other words are negative hashes.
+END = 1 << 30
 DISCOUNTED = 5
+_SIGN = np.uint64(1 << 63)
 
 
 class Table:
@@ -45,31 +46,32 @@ class Table:
         place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return self.keys[place] == keys, place
 
+    def get(self, keys: np.ndarray, column: int = 0) -> np.ndarray:
+        """The value of each key, 0 where it is not in the table."""
+        found, place = self.find(keys)
+        return np.where(found, self.values[column][place], 0) if len(self.keys) else np.zeros(len(keys))
+
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(even keys of the words, first word of each text)."""
+    """(even negative keys of the words, first word of each text)."""
     words = split_words(texts)
-    return (words.keys & ~np.uint64(1)).view(np.int64), words.first
+    return (words.keys & ~np.uint64(1) | _SIGN).view(np.int64), words.first
 
 
-def _contexts(keys: np.ndarray, first: np.ndarray, known: Table) -> np.ndarray:
-    """The context of every token, each text closed by an end token."""
-    found, place = known.find(keys)
-    rank = known.values[1][place] if len(known.keys) else place
-    return np.insert(np.where(found & (rank < CONTEXTS), rank + 2, OTHER), first[1:], END)
+def _codes(keys: np.ndarray, first: np.ndarray, ranks: Table) -> np.ndarray:
+    """The code of every token, each text closed by an end token."""
+    found, place = ranks.find(keys)
+    return np.insert(np.where(found, ranks.values[0][place], keys) if len(ranks.keys) else keys, first[1:], END)
 
 
-def _counted(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, n = np.unique(keys_of(batch.column(0)), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
-    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+def pair_keys(history: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """A key per pair of codes: an odd negative hash, so none is a word's."""
+    both = chain(np.stack([history, token]).view(np.uint64), 2)[0]
+    return (both | _SIGN | np.uint64(1)).view(np.int64)
 
 
-def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    top = counts.orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas()
-    return top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
+def _batch(names: str, *columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names.split())
 
 
 def discounts(ones: list[int]) -> np.ndarray:
@@ -86,51 +88,25 @@ def discounts(ones: list[int]) -> np.ndarray:
     return out
 
 
-class Backoff:
-    """Probabilities of contexts after contexts: discounted pair counts, or a history's weight times the single count."""
-
-    def __init__(self, singles: np.ndarray, pairs: DataFrame) -> None:
-        """``singles``: count of each context as a token; ``pairs``: (key, n), the key of a pair being history and token."""
-        self.singles = singles
-        self.single = (singles + 1) / (singles.sum() + len(singles))
-        ones = {row["n"]: row["pairs"] for row in pairs.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").agg(F.count("*").alias("pairs")).collect()}
-        self.factors = discounts([ones.get(r, 0) for r in range(1, DISCOUNTED + 2)])
-        shared, size = pairs.sparkSession.sparkContext.broadcast(self), len(singles)
-
-        def masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((3, size))
-            for batch in batches:
-                keys, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-                history, token = keys // WIDTH, keys % WIDTH
-                for k, value in enumerate((shared.value.seen(history, n), shared.value.single[token], np.ones(len(keys)))):
-                    total[k] += np.bincount(history, value, size)
-            used = np.flatnonzero(total[2])
-            yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(t[used]) for t in total)], names=["history", "seen", "single", "n"])
-
-        found = pairs.select("key", "n").mapInArrow(masses, "history long, seen double, single double, n double").groupBy("history").agg(
-            F.sum("seen").alias("seen"), F.sum("single").alias("single"), F.sum("n").alias("n")).toPandas()
-        at = found["history"].to_numpy(np.int64)
-        seen, single, full = np.zeros(size), np.zeros(size), np.zeros(size, bool)
-        seen[at], single[at], full[at] = found["seen"], found["single"], found["n"] >= size
-        self.scale = np.where(full, 1 / np.maximum(seen, 1e-300), 1.0)
-        self.weight = np.where(full, 1.0, (1 - seen) / np.maximum(1 - single, 1e-12))
-
-    def seen(self, history: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """Discounted probability of a pair seen ``n`` times, before scaling; one occurrence per history is set aside."""
-        return self.factors[np.minimum(n, DISCOUNTED + 1)] * n / (self.singles[history] + 1)
+def _count_words(docs: DataFrame) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _batch("key n", *np.unique(_words(batch.column(0))[0], return_counts=True))
+    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
-    def fallback(self, history: np.ndarray, token: np.ndarray) -> np.ndarray:
-        """log10 of the probability that a pair has if it was never seen."""
-        return np.log10(self.weight[history]) + np.log10(self.single[token])
 
-    def gain(self, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """How much log10 probability a seen pair has above its fallback."""
-        history, token = keys // WIDTH, keys % WIDTH
-        return np.log10(self.seen(history, n) * self.scale[history]) - self.fallback(history, token)
+def _frequent(counts: DataFrame) -> tuple[list[np.ndarray], dict[int, int]]:
+    """(columns of the most frequent entries, at most ``FREQUENT`` and none of a tie left out; how many entries have each count)."""
+    kinds = counts.groupBy("n").agg(F.count("*").alias("entries")).toArrow()
+    having = dict(sorted(zip(kinds["n"].to_pylist(), kinds["entries"].to_pylist(), strict=True), reverse=True))
+    above = [n for n, total in zip(having, np.cumsum(list(having.values())), strict=True) if total <= FREQUENT]
+    found = counts.filter(F.col("n") >= (above[-1] if above else np.iinfo(np.int64).max)).toArrow()
+    return [column.to_numpy() for column in found.columns], having
 
 
-SUMMARY = ("doc_id long, row long, n_tokens long, n_known long, base_score double, score double, keys array<long>, times array<long>")
-COLUMNS = [column.split()[0] for column in SUMMARY.split(", ")]
+#: A row per text, with its row number as key, and one per text and rare word or pair to look up.
+PARTS = "row long, key long, times long, doc_id long, n_tokens long, n_known long, base_score double, score double"
+COLUMNS = " ".join(column.split()[0] for column in PARTS.split(", "))
 
 
 def score_texts(docs: DataFrame, use: Column) -> DataFrame:
@@ -144,72 +120,109 @@ def score_texts(docs: DataFrame, use: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     taught = docs.filter(use)
-    words = staged(_counted(taught, lambda texts: _words(texts)[0]), "words")
+    words = staged(_count_words(taught), "words")
     totals = words.agg(F.sum("n"), F.count("*")).first()
     texts = taught.select("doc_id").count()
     tokens, kinds = (totals[0] or 0) + texts, totals[1] + (texts > 0)
-    keys, counts = _frequent(words)
-    known = Table(keys, counts, np.arange(len(keys)))
-    singles = np.append([tokens - texts - counts[:CONTEXTS].sum(), texts], counts[:CONTEXTS])
-    rest = tokens - singles[1:].sum() + kinds - len(counts[:CONTEXTS])  # of the words that are no context, one unseen kind included
-    held = spark.sparkContext.broadcast(known)
-
-    def pair_keys(texts: pa.Array) -> np.ndarray:
-        token = _contexts(*_words(texts), held.value)
-        return np.append(END, token[:-1]) * WIDTH + token
-
-    pairs = staged(_counted(taught, pair_keys), "pairs")
-    model = Backoff(singles.astype(np.float64), pairs)
-    top, times = _frequent(pairs)
-    shared = spark.sparkContext.broadcast((model, Table(top, model.gain(top, times) if len(top) else np.zeros(0))))
-
-    def gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    mass = tokens + kinds + 1  # of all counts with one added, one unseen kind included
+    (top, counts), _ = _frequent(words)
+    counts = np.append(counts, texts)
+    codes = np.append(np.arange(len(top)), END)
+    known = Table(codes, np.log10((counts + 1) / mass))
+    ranks = Table(top, np.arange(len(top)))
+    held = spark.sparkContext.broadcast((ranks, known))
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            token = _codes(*_words(batch.column(0)), held.value[0])
+            history = np.append(END, token[:-1])
+            _, at, n = np.unique(pair_keys(history, token), return_index=True, return_counts=True)
+            yield _batch("history token n", history[at], token[at], n)
+
+    pairs = staged(taught.select("text").mapInArrow(count_pairs, "history long, token long, n long").groupBy("history", "token").agg(
+        F.sum("n").alias("n")), "pairs")
+    best, ones = _frequent(pairs)
+    factors = discounts([ones.get(r, 0) for r in range(1, DISCOUNTED + 2)])
+
+    def masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            history, token, n = (column.to_numpy() for column in batch.columns)
+            single = np.where(token >= 0, 10.0 ** held.value[1].get(token), 0.0)
+            own, place = np.unique(history, return_inverse=True)
+            yield _batch("history n seen single", own, *(np.bincount(place, value, len(own)) for value in (
+                n, factors[np.minimum(n, DISCOUNTED + 1)] * n, single)))
+
+    # One occurrence per history is set aside for pairs never seen.
+    rare_tokens = pairs.filter("token < 0").join(words.select(F.col("key").alias("token"), ((F.col("n") + 1) / mass).alias("single")), "token")
+    parts = pairs.mapInArrow(masses, "history long, n double, seen double, single double").unionByName(
+        rare_tokens.select("history", F.lit(0.0).alias("n"), F.lit(0.0).alias("seen"), "single"))
+    sums = parts.groupBy("history").agg(*(F.sum(c).alias(c) for c in ("n", "seen", "single")))
+    histories = staged(sums.select("history", "n", F.log10((1 - F.col("seen") / (F.col("n") + 1)) / (1 - F.col("single"))).alias("weight")), "histories")
+    often, times, weight = (column.to_numpy() for column in histories.filter("history >= 0").toArrow().columns)
+    weights = Table(often, weight, np.log10(times + 1))
+    weighed = spark.sparkContext.broadcast(weights)
+
+    def gains(history: np.ndarray, token: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """How much log10 probability pairs seen ``n`` times have above their fallback; the shares of rare words are left out."""
+        return np.log10(factors[np.minimum(n, DISCOUNTED + 1)] * n) - (
+            weighed.value.get(history) + weighed.value.get(history, 1) + held.value[1].get(token))
+
+    common = (best[0] >= 0) & (best[1] >= 0)
+    best = [column[common] for column in best]
+    frequent = spark.sparkContext.broadcast(Table(pair_keys(*best[:2]), gains(*best)))
+
+    def pair_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            yield pa.RecordBatch.from_arrays([pa.array(keys * 2 + 1), pa.array(shared.value[0].gain(keys, n))], names=["key", "gain"])
+            history, token, n = (column.to_numpy() for column in batch.columns)
+            yield _batch("key gain", pair_keys(history, token), gains(history, token, n))
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            history, token, gain = (column.to_numpy() for column in batch.columns)
+            yield _batch("key gain", pair_keys(history, token), gain)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (backoff, frequent), row = shared.value, TaskContext.get().partitionId() << 33
+        (ranks, known), row = held.value, TaskContext.get().partitionId() << 33
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for start in range(0, len(batch), 500):
+                part = batch.slice(start, 500)
+                n = len(part)
                 keys, first = _words(part.column(1))
-                token = _contexts(keys, first, held.value)
-                text = np.repeat(np.arange(len(part)), np.diff(first) + 1)
-                is_word = token != END
-                count = np.full(len(token), texts, np.float64)
-                found, place = held.value.find(keys)
-                count[is_word] = np.where(found, held.value.values[0][place], 0) if len(held.value.keys) else 0
+                token = _codes(keys, first, ranks)
+                text = np.repeat(np.arange(n), np.diff(first) + 1)
                 history = np.append(END, token[:-1])
-                score = backoff.fallback(history, token) + np.where(token == OTHER, np.log10((count + 1) / rest), 0)
-                pair = history * WIDTH + token
-                often, place = frequent.find(pair)
-                score[often] += frequent.values[0][place[often]]
-                rare = np.concatenate([keys[~found], pair[~often] * 2 + 1])
-                owner = np.concatenate([text[is_word][~found], text[~often]])
-                order = np.lexsort((rare, owner))
-                rare, owner = rare[order], owner[order]
-                new = np.append(True, (rare[1:] != rare[:-1]) | (owner[1:] != owner[:-1]))[:len(rare)]
-                starts = np.flatnonzero(new)
-                cuts = pa.array(np.searchsorted(owner[starts], np.arange(len(part) + 1)).astype(np.int32))
-                repeats = np.diff(np.append(starts, len(rare)))
-                n = len(part)
+                common = token >= 0
+                base = np.where(common, known.get(token), -np.log10(mass))
+                pair = pair_keys(history, token)
+                found, place = frequent.value.find(pair)
+                score = base + weighed.value.get(history)
+                score[found] += frequent.value.values[0][place[found]]
+                rare = np.concatenate([token[~common], pair[~found]])
+                owner = np.concatenate([text[~common], text[~found]])
+                _, at, times = np.unique(pair_keys(rare, owner), return_index=True, return_counts=True)
+                is_known = common & ((token != END) | (texts > 0))
+                rows, zero = np.arange(row, row + n), np.zeros(len(at), np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(rows), pa.array(rows), pa.array(np.zeros(n, np.int64)), part.column(0), pa.array(np.diff(first) + 1),
+                     pa.array(np.bincount(text, is_known, n).astype(np.int64)), pa.array(np.bincount(text, base, n)),
+                     pa.array(np.bincount(text, score, n))], names=COLUMNS.split())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(np.arange(row, row + n)), pa.array(np.diff(first) + 1),
-                     pa.array(np.bincount(text, count > 0, n).astype(np.int64)),
-                     pa.array(np.bincount(text, np.log10((count + 1) / (tokens + kinds + 1)), n)), pa.array(np.bincount(text, score, n)),
-                     pa.ListArray.from_arrays(cuts, pa.array(rare[starts])), pa.ListArray.from_arrays(cuts, pa.array(repeats))], names=COLUMNS)
+                    [pa.array(row + owner[at]), pa.array(rare[at]), pa.array(times), pa.nulls(len(at), pa.int64()), pa.array(zero),
+                     pa.array(zero), pa.array(zero.astype(float)), pa.array(zero.astype(float))], names=COLUMNS.split())
                 row += n
 
-    scored = staged(docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(summarise, SUMMARY), "scored")
-    table = pairs.select("key", "n").mapInArrow(gains, "key long, gain double").unionByName(
-        words.select("key", F.log10(F.col("n") + 1).alias("gain")))
-    rare = scored.select("row", F.explode(F.arrays_zip("keys", "times")).alias("e")).select("row", "e.keys", "e.times")
-    word = (F.col("keys") % 2 == 0).cast("long")
-    more = rare.join(table, rare["keys"] == table["key"]).groupBy("row").agg(
-        F.sum(F.col("times") * F.col("gain")).alias("more"), F.sum(F.col("times") * F.col("gain") * word).alias("more_base"),
-        F.sum(F.col("times") * word).alias("more_known"))
-    return scored.join(more, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base_score") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"))
+    scored = docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInArrow(summarise, PARTS)
+    rare_words = histories.filter("history < 0").select("history", F.log10(F.col("n") + 1).alias("own"), "weight")
+    shares = pairs.filter("history < 0").join(rare_words, "history").select("history", "token", (-F.col("own") - F.col("weight")).alias("gain")).unionByName(
+        rare_tokens.select("history", "token", (-F.log10("single")).alias("gain")))
+    table = pairs.mapInArrow(pair_gains, "key long, gain double").unionByName(shares.mapInArrow(keyed, "key long, gain double")).select(
+        "key", "gain", F.lit(0.0).alias("own"), F.lit(0).alias("word")).unionByName(
+        rare_words.select(F.col("history").alias("key"), (F.col("own") + F.col("weight")).alias("gain"), "own", F.lit(1).alias("word")))
+
+    def total(own: str, looked_up: str) -> Column:
+        return F.sum(F.col(own) + F.coalesce(F.col("times") * F.col(looked_up), F.lit(0))).alias(own)
+
+    return scored.join(table, "key", "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), total("n_known", "word"), total("base_score", "own"),
+        total("score", "gain")).select(
+        "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
