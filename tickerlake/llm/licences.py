@@ -1,14 +1,15 @@
 """Licence notices in documents, by family.
 
 A sparse logistic regression over word n-grams, one per family, reads each
-paragraph; a paragraph that no family explains well enough is ``unknown``.  A
-prediction counts only if the paragraph also shares most of a template's words
-in order, so ordinary text that merely mentions a licence is left alone.
+paragraph and each of its lines.  A prediction counts only if the text also
+shares most of a template's words in order, so ordinary text that merely mentions
+a licence is left alone.  A text that no family explains well enough is ``unknown``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ TEMPLATES = {
                          "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "gpl": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software under the terms of the GNU General Public License, version 2.",
-            "Licensed under the GNU Lesser General Public License."],
+            "Licensed under the GNU Lesser General Public License.",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"],
     "mit": ["Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."],
     "reserved": ["All rights reserved.", "Copyright, all rights reserved."],
@@ -51,7 +53,9 @@ class Notices:
         self.families = sorted(templates)
         notices = [(k, split_words(pa.array([t]), NOT_ALPHANUMERIC).keys) for k, f in enumerate(self.families) for t in templates[f]]
         self.pairs = [(k, np.unique(chain(keys, 2))) for k, keys in notices]
-        self.telling = Lookup.of(np.concatenate([pairs for _, pairs in self.pairs]))
+        sets = [pairs for _, pairs in self.pairs]
+        self.telling = Lookup.of(np.concatenate(sets))
+        self.part = np.stack([np.isin(self.telling.keys, own) / len(own) for own in sets], 1)
         self.known = Lookup.of(np.concatenate([grams(keys) for _, keys in notices]))
         chance, rows, target = np.random.default_rng(seed), [], []
         for k, keys in notices:
@@ -61,7 +65,7 @@ class Notices:
                 target.append(k)
         words = split_words(pa.array(background, pa.string()), NOT_ALPHANUMERIC)
         lines = [words.keys[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True) if b > a]
-        others = [self._places(grams(line)) for line in lines if self._shared(line, range(len(self.families))) < SHARED]
+        others = [self._places(grams(line)) for line in lines if self._shared(line).max() < SHARED]
         self.weights = np.zeros((len(self.known.keys) + 1, len(self.families)))
         self.least = 0.5
         half = len(others) // 2
@@ -73,12 +77,22 @@ class Notices:
     def _places(self, keys: np.ndarray) -> np.ndarray:
         return self.known.places(keys)[1]
 
-    def _shared(self, keys: np.ndarray, families: Iterable[int]) -> float:
-        """The largest share of a template's word pairs, over the templates of these families, that a paragraph has."""
-        own = chain(keys, 2)
-        if not len(self.telling.places(own)[0]):
-            return 0.0
-        return max(float(np.isin(pairs, own).mean()) for k, pairs in self.pairs if k in families)
+    def _shared(self, keys: np.ndarray) -> np.ndarray:
+        """Per family, the largest share of a template's word pairs that a text has."""
+        out = np.zeros(len(self.families))
+        has = self.part[np.unique(self.telling.places(chain(keys, 2))[1])].sum(axis=0)
+        np.maximum.at(out, [k for k, _ in self.pairs], has)
+        return out
+
+    def likely(self, keys: np.ndarray, unit: np.ndarray) -> np.ndarray:
+        """The units, given per word in ascending order, that share enough with a template."""
+        at, place = self.telling.places(chain(keys, 2))
+        inside = unit[at] == unit[at + 1]
+        hits = np.unique(np.stack([unit[at[inside]], place[inside]], 1), axis=0)
+        if not len(hits):
+            return hits[:, 0]
+        starts = np.flatnonzero(np.append(True, hits[1:, 0] != hits[:-1, 0]))
+        return hits[starts, 0][np.add.reduceat(self.part[hits[:, 1]], starts).max(axis=1) >= SHARED - 1e-9]
 
     def _fit(self, rows: list[np.ndarray], target: np.ndarray, rounds: int = 2000) -> None:
         row, column = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), np.concatenate(rows)
@@ -96,19 +110,36 @@ class Notices:
         return 1 / (1 + np.exp(-(self.weights[places].sum(axis=0) + self.weights[-1])))
 
     def classify(self, keys: np.ndarray) -> tuple[str, float, float]:
-        """(family or ``unknown``, probability, share of the closest template's word pairs) of a paragraph's words."""
-        scores = self.scores(self._places(grams(keys)))
-        best = int(scores.argmax())
-        shared = self._shared(keys, [best])
-        family = self.families[best] if scores[best] >= self.least and shared >= SHARED else "unknown"
-        return family, float(scores[best]), shared
+        """(family or ``unknown``, probability, share of the closest template's word pairs) of a text's words."""
+        scores, shared = self.scores(self._places(grams(keys))), self._shared(keys)
+        near = shared >= SHARED - 1e-9
+        best = int(np.where(near, scores, scores - 1).argmax())
+        family = self.families[best] if scores[best] >= self.least and near[best] else "unknown"
+        return family, float(scores[best]), float(shared[best])
+
+    def find(self, lines: list[tuple[int, np.ndarray, bool]], text: list[str]) -> list[tuple[int, str, float, float, str]]:
+        """(line, family, score, shared, text) of each notice in a paragraph.
+
+        ``lines`` are (line, words, whether it is likely a notice).  A notice that
+        a line holds as fully as the paragraph is that line, any other the whole
+        paragraph.
+        """
+        first, last = lines[0][0], lines[-1][0]
+        content = "\n".join(text[first:last + 1])
+        read = [(line, *self.classify(keys), text[line]) for line, keys, likely in lines if likely]
+        found = [row for row in read if row[1] != "unknown"]
+        all_of_it = (first, *self.classify(np.concatenate([keys for _, keys, _ in lines])), content)
+        if all_of_it[1] != "unknown" and not any(row[1] == all_of_it[1] and row[3] >= all_of_it[3] for row in found):
+            found = [row for row in found if row[1] != all_of_it[1]] + [all_of_it]
+        return sorted(found)
 
 
 def licence_notices(docs: DataFrame) -> DataFrame:
-    """One row per paragraph that is a licence notice: doc_id, paragraph (from 0), family, score, shared and the text.
+    """One row per licence notice: doc_id, paragraph (the line it starts at, from 0), family, score, shared and the text.
 
-    A paragraph is a line of the text.  Every line that shares a word pair with
-    a template is classified; no other line could be confirmed.  Ordinary
+    Paragraphs end at lines without words.  A notice is a whole paragraph or one
+    line of it; all that share enough with a template are classified, no others
+    could be confirmed.  Ordinary
     paragraphs to learn from come from at most about ``BACKGROUND`` documents.
     Null and empty texts have no paragraphs; rows that repeat are read each on
     their own.
@@ -122,23 +153,20 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = split_words(batch.column(1), NOT_ALPHANUMERIC)
-            rows = []
-            at = model.value.telling.places(chain(words.keys, 2))[0]
+            rows, text = [], words.text_of_word()
             breaks = np.flatnonzero(words.data == 10)
-            text = np.searchsorted(words.first, at, "right") - 1
-            line = np.searchsorted(breaks, words.starts[at])
-            for k, n in np.unique(np.stack([text, line], 1), axis=0).tolist():
-                first, last = int(words.first[k]), int(words.first[k + 1])
-                if n:
-                    first = max(first, int(np.searchsorted(words.starts, breaks[n - 1])))
-                if n < len(breaks):
-                    last = min(last, int(np.searchsorted(words.starts, breaks[n])))
-                family, score, shared = model.value.classify(words.keys[first:last])
-                if family != "unknown":
-                    content = batch.column(1)[k].as_py()
-                    before = int(np.searchsorted(breaks, words.starts[words.first[k]]))
-                    number = n - before + content[:len(content) - len(content.lstrip())].count("\n")
-                    rows.append((batch.column(0)[k].as_py(), number, family, score, shared, content.split("\n")[number]))
+            line = np.searchsorted(breaks, words.starts) + text
+            paragraph = np.cumsum(np.append(0, (np.diff(text) > 0) | (np.diff(line) > 1)))[:len(text)]
+            lines, wholes = (model.value.likely(words.keys, unit) for unit in (line, paragraph))
+            lines, wholes = set(lines.tolist()), set(wholes.tolist())
+            for k in sorted(wholes):
+                a, b = np.searchsorted(paragraph, [k, k + 1]).tolist()
+                cuts = [a, *(np.flatnonzero(np.diff(line[a:b])) + a + 1).tolist(), b]
+                content = batch.column(1)[int(text[a])].as_py()
+                head = words.starts[words.first[text[a]]]
+                before = int(np.searchsorted(breaks, head)) + int(text[a]) - len(re.match(r"[\x00-/:-@\[-`{-\x7f]*", content)[0].split("\n")) + 1
+                parts = [(int(line[i]) - before, words.keys[i:j], int(line[i]) in lines) for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+                rows += [(batch.column(0)[int(text[a])].as_py(), *row) for row in model.value.find(parts, content.split("\n"))]
             columns = list(zip(*rows, strict=True)) or [[]] * 6
             kinds = [pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.string()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
