@@ -3,7 +3,8 @@
 A sparse logistic regression over word n-grams, one per family, reads each
 paragraph and each of its lines.  A prediction counts only if the text also
 shares most of a template's words in order, so ordinary text that merely mentions
-a licence is left alone.  A text that no family explains well enough is ``unknown``.
+a licence is left alone.  A text worded like a licence notice that no family
+explains well enough is ``unknown``.
 """
 
 from __future__ import annotations
@@ -18,24 +19,47 @@ from pyspark.sql import functions as F
 
 from tickerlake.llm.words import NOT_ALPHANUMERIC, Lookup, chain, split_words
 
-#: Common one-line notices of each licence family.
+#: Common notices of each licence family; of long headers the telling sentences.
 TEMPLATES = {
     "apache": ["Licensed under the Apache License, Version 2.0.",
                "This project is released under the Apache License 2.0.",
-               "Distributed under the terms of the Apache License, Version 2.0."],
+               "Distributed under the terms of the Apache License, Version 2.0.",
+               "License-Identifier: Apache",
+               "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS"],
+    "boost": ["Distributed under the Boost Software License, Version 1.0.", "License-Identifier: BSL"],
     "bsd": ["Use of this source code is governed by a BSD-style license.",
             "Licensed under the BSD 3-Clause License.",
-            "Redistribution and use in source and binary forms, with or without modification, are permitted."],
+            "Redistribution and use in source and binary forms, with or without modification, are permitted.",
+            "License-Identifier: BSD"],
     "creative-commons": ["Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0.", "Licensed under CC BY-NC 4.0.",
-                         "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+                         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+                         "License-Identifier: CC"],
+    "eclipse": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License",
+                "Licensed under the Eclipse Public License.", "License-Identifier: EPL"],
     "gpl": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software under the terms of the GNU General Public License, version 2.",
             "Licensed under the GNU Lesser General Public License.",
-            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"],
+            "Licensed under the GNU Affero General Public License.",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+            "License-Identifier: GPL", "License-Identifier: LGPL", "License-Identifier: AGPL"],
+    "isc": ["Licensed under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+            "License-Identifier: ISC"],
     "mit": ["Released under the MIT License.", "Licensed under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software."],
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
+            "License-Identifier: MIT"],
+    "mozilla": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "Licensed under the Mozilla Public License, Version 2.0.", "License-Identifier: MPL"],
+    "public-domain": ["This is free and unencumbered software released into the public domain.",
+                      "License-Identifier: Unlicense"],
     "reserved": ["All rights reserved.", "Copyright, all rights reserved."],
 }
+#: Word pairs without which no text matches ``LICENCE_LIKE``.
+OPENINGS = [f"{verb} under" for verb in ("licensed", "licenced", "released", "distributed", "available", "published", "provided")] + [
+    "governed by", "license identifier", "to use"]
+LICENCE_LIKE = re.compile(
+    r"\blicen[sc]ed\W+under\b|\blicense\W+identifier\b|\bpermission\W+to\W+use\W+copy\b|"
+    r"\b(?:(?:released|distributed|available|published|provided)\W+under|governed\W+by)(?:\W+\w+){0,12}?\W+licen[sc]e\b", re.IGNORECASE)
 BACKGROUND = 20_000
 FALSE_ALARMS = 0.001
 SHARED = 0.6
@@ -53,7 +77,8 @@ class Notices:
         self.families = sorted(templates)
         notices = [(k, split_words(pa.array([t]), NOT_ALPHANUMERIC).keys) for k, f in enumerate(self.families) for t in templates[f]]
         self.pairs = [(k, np.unique(chain(keys, 2))) for k, keys in notices]
-        sets = [pairs for _, pairs in self.pairs]
+        openings = split_words(pa.array(OPENINGS), NOT_ALPHANUMERIC)
+        sets = [pairs for _, pairs in self.pairs] + [chain(openings.keys[a:a + 2], 2) for a in openings.first[:-1]]
         self.telling = Lookup.of(np.concatenate(sets))
         self.part = np.stack([np.isin(self.telling.keys, own) / len(own) for own in sets], 1)
         self.known = Lookup.of(np.concatenate([grams(keys) for _, keys in notices]))
@@ -81,11 +106,11 @@ class Notices:
         """Per family, the largest share of a template's word pairs that a text has."""
         out = np.zeros(len(self.families))
         has = self.part[np.unique(self.telling.places(chain(keys, 2))[1])].sum(axis=0)
-        np.maximum.at(out, [k for k, _ in self.pairs], has)
+        np.maximum.at(out, [k for k, _ in self.pairs], has[:len(self.pairs)])
         return out
 
     def likely(self, keys: np.ndarray, unit: np.ndarray) -> np.ndarray:
-        """The units, given per word in ascending order, that share enough with a template."""
+        """The units, given per word in ascending order, that share enough with a template or have one of ``OPENINGS``."""
         at, place = self.telling.places(chain(keys, 2))
         inside = unit[at] == unit[at + 1]
         hits = np.unique(np.stack([unit[at[inside]], place[inside]], 1), axis=0)
@@ -131,6 +156,10 @@ class Notices:
         all_of_it = (first, *self.classify(np.concatenate([keys for _, keys, _ in lines])), content)
         if all_of_it[1] != "unknown" and not any(row[1] == all_of_it[1] and row[3] >= all_of_it[3] for row in found):
             found = [row for row in found if row[1] != all_of_it[1]] + [all_of_it]
+        if not found:
+            found = [row for row in read if LICENCE_LIKE.search(row[4])]
+        if not found and LICENCE_LIKE.search(content):
+            found = [(first, "unknown", *all_of_it[2:])]
         return sorted(found)
 
 
@@ -139,7 +168,7 @@ def licence_notices(docs: DataFrame) -> DataFrame:
 
     Paragraphs end at lines without words.  A notice is a whole paragraph or one
     line of it; all that share enough with a template are classified, no others
-    could be confirmed.  Ordinary
+    could be confirmed.  Notices of no known family are ``unknown``.  Ordinary
     paragraphs to learn from come from at most about ``BACKGROUND`` documents.
     Null and empty texts have no paragraphs; rows that repeat are read each on
     their own.
