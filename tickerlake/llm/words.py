@@ -39,8 +39,9 @@ _POWER = _powers(_MULTIPLIER, _BLOCK + 1)
 _INVERSE = _powers(pow(_MULTIPLIER, -1, 1 << 64), _BLOCK + 1)
 _FOLDED = np.arange(256)
 _FOLDED[65:91] += 32
-#: A 64-bit value per byte; A-Z share those of a-z.
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))[_FOLDED]
+_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1342543DE82EF95))
+#: A 64-bit value per byte, by whether A-Z share those of a-z.
+_BYTE = {True: _VALUES[_FOLDED], False: _VALUES}
 
 
 def separators(*ranges: tuple[int, int]) -> np.ndarray:
@@ -91,9 +92,9 @@ def utf8(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return raw[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit keys of ascending, disjoint, non-empty byte spans; A-Z count as a-z."""
-    keys = np.empty(len(starts), np.uint64)
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """64-bit keys of ascending, disjoint, non-empty byte spans; with ``fold``, A-Z count as a-z."""
+    keys, values = np.empty(len(starts), np.uint64), _BYTE[fold]
     i = 0
     while i < len(starts):
         base = starts[i]
@@ -101,21 +102,24 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         if j <= i:  # one span longer than a block: shift and add its parts
             total, shift = np.uint64(0), np.uint64(1)
             for at in range(base, ends[i], _BLOCK):
-                part = _BYTE[data[at:min(at + _BLOCK, ends[i])]]
+                part = values[data[at:min(at + _BLOCK, ends[i])]]
                 total = total + (part * _POWER[:len(part)]).sum(dtype=np.uint64) * shift
                 shift = shift * _POWER[_BLOCK]
             keys[i] = total
             i += 1
             continue
         running = np.zeros(ends[j - 1] - base + 1, np.uint64)
-        np.cumsum(_BYTE[data[base:ends[j - 1]]] * _POWER[:len(running) - 1], out=running[1:])
+        np.cumsum(values[data[base:ends[j - 1]]] * _POWER[:len(running) - 1], out=running[1:])
         keys[i:j] = (running[ends[i:j] - base] - running[starts[i:j] - base]) * _INVERSE[starts[i:j] - base]
         i = j
     return mix(keys + (ends - starts).astype(np.uint64))
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray, separator: np.ndarray = SPACE) -> Words:
-    """Cut every text of the column into words (maximal runs without separator bytes) and hash them."""
+def split_words(texts: pa.Array | pa.ChunkedArray, separator: np.ndarray = SPACE, fold: bool = True) -> Words:
+    """Cut every text of the column into words (maximal runs without separator bytes) and hash them.
+
+    With ``fold``, words that differ only in the case of A-Z have the same key.
+    """
     data, bounds = utf8(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
@@ -132,7 +136,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray, separator: np.ndarray = SPACE
     tails = bounds[1:][bounds[:-1] < bounds[1:]] - 1
     edge[tails] = inside[tails]
     ends = np.flatnonzero(edge) + 1
-    return Words(data, starts, ends, np.searchsorted(starts, bounds), hash_spans(data, starts, ends))
+    return Words(data, starts, ends, np.searchsorted(starts, bounds), hash_spans(data, starts, ends, fold))
 
 
 def chain(keys: np.ndarray, n: int) -> np.ndarray:
