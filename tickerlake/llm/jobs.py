@@ -14,7 +14,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm import decontaminate, exact, katz, language, licences, near_copies, packing, quality, toxicity, warc
+from tickerlake.llm import (decontaminate, exact, katz, language, licences, mixing, near_copies, packing, quality, search, toxicity,
+                            warc)
 from tickerlake.llm.stage import new_folder, read
 
 
@@ -88,3 +89,15 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document under a backoff model of the documents not held out."""
     scores = katz.score_texts(read(spark, folder, "documents"), remainder(7) != 2)
     return scores.withColumn("held_out", remainder(7) == 2)
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes that weighs the sources 5, 2, 1 in turn."""
+    docs = read(spark, folder, "documents")
+    mixed = mixing.mix(docs, mixing.cycled_weights(docs, (5, 2, 1)))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return search.ranked(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
