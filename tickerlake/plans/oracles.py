@@ -8,6 +8,8 @@ per average, no pruning): it states the definition, not a plan.
 
 from __future__ import annotations
 
+from tickerlake.plans.oracles_prices import PRICE_ORACLES
+
 # Latest fetch per (symbol, session), NaN close as null.
 _MERGED = """
 merged AS (
@@ -326,4 +328,4 @@ ORACLES: dict[str, str] = {
     "period_returns": CALENDAR_RETURNS,
     "group_difference": IN_GROUP_NOT_OTHER,
     "ownership_concentration": HOLDER_CONCENTRATION,
-}
+} | PRICE_ORACLES

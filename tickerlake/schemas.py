@@ -65,12 +65,21 @@ ARTICLES = _struct(
     ("url", S), ("title", S), ("short_description", S), ("content", S), ("publish_time", S), ("author", S),
     ("category", S), ("tags", S), ("view_counts", L), ("image_url", S), ("source", S), ("fetched_at", TS),
 )
+DERIVATIVES = _struct(
+    ("symbol", S), ("kind", S), ("underlying_symbol", S), ("issuer", S), ("exercise_price", D), ("exercise_ratio", D),
+    ("first_trading_date", DT), ("last_trading_date", DT), ("maturity_date", DT),
+)
+DERIVATIVE_BARS = _struct(
+    ("symbol", S), ("time", DT), ("open", D), ("high", D), ("low", D), ("close", D), ("volume", L), ("open_interest", L),
+    ("fetched_at", TS),
+)
 FEED_DOCS = _struct(("doc_id", L), ("source", S), ("kind", S), ("url", S), ("fetched_at", TS), ("body", S))
 
 TABLES: dict[str, T.StructType] = {
     "listing": LISTING, "bars": BARS, "index_bars": INDEX_BARS, "ticks": TICKS, "book_events": BOOK_EVENTS,
     "flows": FLOWS, "profiles": PROFILES, "statements": STATEMENTS_KEYS, "funds": FUNDS,
     "macro_series": MACRO_SERIES, "articles": ARTICLES, "feed_docs": FEED_DOCS,
+    "derivatives": DERIVATIVES, "derivative_bars": DERIVATIVE_BARS,
 }
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)

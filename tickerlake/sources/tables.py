@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
         check_schema(df, TABLES[name])
     elif name == "statements":
         check_schema(df, TABLES["statements"])
-    if name in ("bars", "index_bars"):
+    if name in ("bars", "index_bars", "derivative_bars"):
         df = df.withColumns({c: nan_to_null(c) for c in PRICE_COLUMNS})
     return df
 
