@@ -94,6 +94,13 @@ def test_lateness_is_counted(spark, ticks, scratch):
     assert report == {"rows": len(ticks), "late": late}
 
 
+def test_lateness_is_counted_over_restarts(spark, ticks, scratch):
+    reports = []
+    replay(spark, ticks, scratch, TICKS, lambda s, f: reports.append(T.minute_bars(s, f)[1]))
+    late = int(((ticks["received_at"] - ticks["time"]) > pd.Timedelta(minutes=10)).sum())
+    assert reports[-1] == {"rows": len(ticks), "late": late} and reports[0]["rows"] < len(ticks)
+
+
 def brute_runs(ticks: pd.DataFrame, gap=pd.Timedelta(minutes=5)) -> pd.DataFrame:
     out = []
     for sym, g in counted(ticks).sort_values("time").groupby("symbol"):
@@ -209,3 +216,27 @@ def test_stream_breadth_equals_batch(spark, sf001, scratch):
                                                        .withColumn("close", F.nanvl("close", F.lit(None))), ),
                                            universe))
     assert_same_rows(got.select(*batch.columns).toPandas(), batch.toPandas())
+
+
+def test_breadth_batches_touch_only_what_they_change(spark, scratch):
+    """Late symbols, corrected old bars and an outdated fetch, in batches over several years."""
+    rng = np.random.default_rng(8)
+    sessions = pd.bdate_range("2019-06-03", periods=640)
+    fetches = []
+    for k, symbol in enumerate(["AAA", "BBB", "CCC"]):
+        own = sessions[40 * k:][rng.random(len(sessions) - 40 * k) < 0.9]
+        fetches += [(symbol, d.date(), float(c), 1) for d, c in zip(own[:-15], rng.integers(10, 20, len(own)))]
+        fetches += [(symbol, d.date(), float(c), 3) for d, c in zip(own[-20:], rng.integers(10, 20, 20))]
+    fetches += [("AAA", sessions[300].date(), 99.0, 4), ("BBB", sessions[0].date(), 15.0, 5), ("BBB", sessions[500].date(), float("nan"), 5),
+                ("AAA", sessions[300].date(), 1.0, 2), ("ZZZ9", sessions[3].date(), 1.0, 5)]
+    at = pd.Timestamp("2022-01-01", tz="UTC")
+    pdf = pd.DataFrame([(s, d, c, c, c, c, 1, at + pd.Timedelta(weeks=w)) for s, d, c, w in fetches], columns=[f.name for f in BARS])
+    pdf = pd.concat([pdf[pdf["fetched_at"] != at + pd.Timedelta(weeks=2)].sort_values("fetched_at", kind="stable"),
+                     pdf[pdf["fetched_at"] == at + pd.Timedelta(weeks=2)]])
+    universe = spark.createDataFrame([("AAA",), ("BBB",), ("CCC",)], "symbol string")
+    got = replay(spark, pdf, scratch, BARS, lambda s, f: SB.breadth_stream(s, universe, f), parts=7)
+    whole = spark.createDataFrame(pdf, BARS).withColumn("close", F.nanvl("close", F.lit(None)))
+    batch = B.market_breadth(B.in_universe(merged_bars(whole), universe))
+    assert_same_rows(got.select(*batch.columns).toPandas(), batch.toPandas())
+    read = SB.first_year(spark.read.parquet(f"{scratch}/run/counts"), spark.createDataFrame([("CCC", sessions[-1].date())], "symbol string, time date"))
+    assert read == 2020

@@ -2,11 +2,12 @@
 
 Spark's exact ``percentile`` aggregate buffers every distinct value of a group
 in one task, which fails when one group holds a large share of the data.
-Here the values are range-partitioned and sorted on (group, value), so a hot
-group spreads over many partitions.  A small table of per-partition block
-sizes gives each row its rank within its group; the rows at the two ranks
-around each requested quantile are then picked by an equi-join and
-interpolated linearly (the numpy and Spark ``percentile`` convention).
+Here equal values are counted first, so a value shared by most rows is one row.
+The counts are range-partitioned and sorted on (group, value), so a hot group
+spreads over many partitions.  A small table of per-partition totals tells which
+partition holds each wanted rank; only there are ranks compared, and the two
+values around each quantile are interpolated linearly (the numpy and Spark
+``percentile`` convention).
 """
 
 from __future__ import annotations
@@ -25,25 +26,25 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: dict[str, floa
     from tickerlake.session import checkpoint_root
     checkpoint_root(spark)
     vals = df.select(C(group).alias("_g"), C(value).cast("double").alias("_v")).filter(C("_v").isNotNull())
+    vals = vals.groupBy("_g", "_v").agg(F.count("*").alias("_times"))
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranked = (vals.repartitionByRange(parts, "_g", "_v").sortWithinPartitions("_g", "_v")
-              .withColumn("_pid", F.spark_partition_id()).withColumn("_i", F.monotonically_increasing_id()))
-    ranked = ranked.checkpoint()
-    blocks = ranked.groupBy("_g", "_pid").agg(F.count("*").alias("_cnt"), F.min("_i").alias("_i0"))
+    counted = vals.repartitionByRange(parts, "_g", "_v").withColumn("_pid", F.spark_partition_id()).checkpoint()
+    blocks = counted.groupBy("_g", "_pid").agg(F.sum("_times").alias("_cnt"))
     before = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumns({"_off": F.coalesce(F.sum("_cnt").over(before), F.lit(0)),
                                  "_n": F.sum("_cnt").over(Window.partitionBy("_g"))})
-    rows = ranked.join(blocks.select("_g", "_pid", "_off", "_i0", "_n"), ["_g", "_pid"])
-    rows = rows.withColumn("_rank", C("_off") + (C("_i") - C("_i0")))
     targets = blocks.select("_g", "_n").distinct()
     probe = []
     for name, p in probs.items():
         h = (C("_n") - 1) * F.lit(p)
         probe.append(F.struct(F.lit(name).alias("q"), h.alias("h"), F.floor(h).alias("lo"), F.ceil(h).alias("hi")))
     targets = targets.select("_g", "_n", F.explode(F.array(*probe)).alias("t")).select("_g", "_n", "t.*")
-    need = (targets.select("_g", C("lo").alias("_rank")).unionByName(targets.select("_g", C("hi").alias("_rank")))
-            .distinct())
-    picked = rows.join(need, ["_g", "_rank"]).select("_g", "_rank", "_v")
+    need = targets.select("_g", C("lo").alias("_rank")).union(targets.select("_g", "hi")).distinct()
+    need = need.join(blocks, "_g").filter((C("_rank") >= C("_off")) & (C("_rank") < C("_off") + C("_cnt")))
+    upto = Window.partitionBy("_g", "_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    rows = counted.withColumn("_upto", F.sum("_times").over(upto)).join(need.select("_g", "_pid", "_off", "_rank"), ["_g", "_pid"])
+    at = C("_rank") - C("_off")
+    picked = rows.filter((at < C("_upto")) & (at >= C("_upto") - C("_times"))).select("_g", "_rank", "_v")
     lo = picked.withColumnsRenamed({"_rank": "lo", "_v": "_vlo"})
     hi = picked.withColumnsRenamed({"_rank": "hi", "_v": "_vhi"})
     t = targets.join(lo, ["_g", "lo"]).join(hi, ["_g", "hi"])

@@ -306,7 +306,7 @@ def squeeze(bars: DataFrame, n: int = 20, bb_k: float = 2.0, scalars=(2.0, 1.5,
     def inside(s):
         bl, bu = C("_m") - bb_k * C("_sd"), C("_m") + bb_k * C("_sd")
         kl, ku = C("_m") - s * C("_atr"), C("_m") + s * C("_atr")
-        return F.coalesce((bl > kl) & (bu < ku), F.lit(False))
+        return (bl > kl) & (bu < ku)
     df = df.withColumn("_x", F.row_number().over(W.ordered()).cast("double"))
     df = df.withColumn("_dev", C("close") - ((C("_hh") + C("_ll")) / 2 + C("_m")) / 2)
     w = W.rows(n)

@@ -15,10 +15,11 @@ from tickerlake.operators import breadth as B
 from tickerlake.plans import common as C
 from tickerlake.session import run_folder
 from tickerlake.sources import bars as SB
+from tickerlake.sources.tables import nan_to_null, table_path
 
 
 def _split(spark: SparkSession, root: str, cut: str) -> tuple[DataFrame, DataFrame]:
-    bars = C.bars(spark, root)
+    bars = spark.read.parquet(table_path(root, "bars")).withColumn("close", nan_to_null("close"))
     cut_ts = F.lit(cut).cast("timestamp")
     return bars.filter(F.col("fetched_at") < cut_ts), bars.filter(F.col("fetched_at") >= cut_ts)
 

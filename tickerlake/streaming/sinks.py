@@ -18,7 +18,7 @@ Three sink shapes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -82,13 +82,8 @@ def snapshot_view(log: DataFrame, group: str, key: str) -> DataFrame:
     return kept.drop("_version", "_horizon", "_next_horizon")
 
 
-def lateness_report(query: StreamingQuery) -> dict:
-    """Rows seen and late rows dropped, summed over the query's recorded progress."""
-    seen = late = 0
-    for p in query.recentProgress:
-        metrics = p.observedMetrics if hasattr(p, "observedMetrics") else p.get("observedMetrics")
-        m = (metrics or {}).get("lateness")
-        if m:
-            seen += int(m["rows"] or 0)
-            late += int(m["late"] or 0)
-    return {"rows": seen, "late": late}
+def count_rows(df: DataFrame, counts: dict[str, Column], path: str, checkpoint: str, available_now: bool = True) -> dict[str, int]:
+    """Store the given counts of every micro-batch, and return their sums over all batches so far, earlier runs included."""
+    run_changelog(df.groupBy().agg(*(F.count_if(c).alias(name) for name, c in counts.items())), path, checkpoint, available_now)
+    last = df.sparkSession.read.parquet(path).orderBy(C("_batch").desc()).first()
+    return {name: int(last[name]) if last else 0 for name in counts}

@@ -55,14 +55,8 @@ def is_late(limit: str = LATENESS) -> Column:
 
 
 def counted_trades(ticks: DataFrame, limit: str = LATENESS) -> DataFrame:
-    """On-time trades, each id once, with an event-time watermark of ``limit``.
-
-    Also attaches an observation ``lateness`` (rows seen, late rows dropped),
-    reported in the query progress of every micro-batch.
-    """
-    observed = ticks.observe("lateness", F.count(F.lit(1)).alias("rows"),
-                             F.count(F.when(is_late(limit), 1)).alias("late"))
-    return (observed.filter(~is_late(limit))
+    """On-time trades, each id once, with an event-time watermark of ``limit``."""
+    return (ticks.filter(~is_late(limit))
             .withWatermark("time", limit)
             .dropDuplicates(["id", "time"]))
 

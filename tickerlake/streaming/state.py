@@ -6,13 +6,12 @@ microseconds, ``id``, ``price``, ``volume``) and keeps only:
 * the one-minute bars that may still change (a bar is final once the
   watermark passes its end, because no on-time trade can be older than the
   watermark), and
-* a fixed-size summary of the finalised past (indicator averages, the last
-  20 volumes, the open activity runs).
+* a fixed-size summary of the finalised past (indicator averages).
 
 On every call it emits a versioned snapshot of the symbol's open region (see
-``tickerlake.streaming.sinks.snapshot_view``): rows for every bar (or run)
-still open or finalised in this call, plus one header row.  State is JSON in a
-single string column, so its size is visible and bounded.
+``tickerlake.streaming.sinks.snapshot_view``): rows for every bar still open or
+finalised in this call, plus one header row.  State is JSON in a single string
+column, so its size is visible and bounded.
 """
 
 from __future__ import annotations
@@ -156,100 +155,6 @@ def alert_state(key, pdfs, state) -> Iterator[pd.DataFrame]:
     yield out
 
 
-# ---------------------------------------------------------------- volume spikes
-SPIKE_SCHEMA = "symbol string, ws_us long, volume long, mean_prev double, ratio double, _version long, _horizon long"
-
-
-def _spike_step(prev: list, volume: int, n: int, k: float):
-    hit = None
-    if len(prev) == n:
-        mean_prev = sum(prev) / n
-        if volume > k * mean_prev:
-            hit = (volume, mean_prev, volume / mean_prev if mean_prev else None)
-    prev.append(volume)
-    del prev[:-n]
-    return hit
-
-
-def spike_state_fn(n: int = 20, k: float = 3.0):
-    def spike_state(key, pdfs, state) -> Iterator[pd.DataFrame]:
-        symbol = key[0]
-        st = _load(state, {"v": 0, "bars": {}, "prev": []})
-        previously_open = sorted(int(b) for b in st["bars"])
-        if not state.hasTimedOut:
-            st["bars"] = merge_bars(st["bars"], _trades(pdfs))
-        wm_ms = state.getCurrentWatermarkMs()
-        final, still_open = _split_final(st["bars"], wm_ms * 1000)
-        rows = []
-        for b in final:
-            hit = _spike_step(st["prev"], st["bars"].pop(str(b))[8], n, k)
-            if hit:
-                rows.append((symbol, b, *hit))
-        trial = list(st["prev"])
-        for b in still_open:
-            hit = _spike_step(trial, st["bars"][str(b)][8], n, k)
-            if hit:
-                rows.append((symbol, b, *hit))
-        st["v"] += 1
-        emitted = previously_open + final + still_open
-        state.update((json.dumps(st),))
-        _set_timeout(state, still_open, wm_ms)
-        rows.append((symbol, HEADER, 0, 0.0, 0.0))
-        out = pd.DataFrame(rows, columns=["symbol", "ws_us", "volume", "mean_prev", "ratio"]).astype(
-            {"ws_us": "int64", "volume": "int64"})
-        out["_version"] = st["v"]
-        out["_horizon"] = min(emitted) if emitted else NO_HORIZON
-        yield out
-    return spike_state
-
-
-# ---------------------------------------------------------------- activity runs
-RUN_SCHEMA = "symbol string, start_us long, end_us long, trades long, volume long, _version long, _horizon long"
-
-
-def merge_runs(runs: list, trades: pd.DataFrame, gap_us: int) -> list:
-    """Merge open runs ``[start, last, trades, volume]`` with new trades; gaps over ``gap_us`` split runs."""
-    segs = [tuple(r) for r in runs]
-    if not trades.empty:
-        segs += list(zip(trades["t_us"].astype("int64"), trades["t_us"].astype("int64"),
-                         [1] * len(trades), trades["volume"].astype("int64")))
-    segs.sort()
-    out: list = []
-    for s, e, c, v in segs:
-        if out and s - out[-1][1] <= gap_us:
-            last = out[-1]
-            last[1] = max(last[1], int(e))
-            last[2] += int(c)
-            last[3] += int(v)
-        else:
-            out.append([int(s), int(e), int(c), int(v)])
-    return out
-
-
-def run_state_fn(gap_us: int = 5 * MINUTE_US):
-    def run_state(key, pdfs, state) -> Iterator[pd.DataFrame]:
-        symbol = key[0]
-        st = _load(state, {"v": 0, "runs": []})
-        previously_open = [r[0] for r in st["runs"]]
-        if not state.hasTimedOut:
-            st["runs"] = merge_runs(st["runs"], _trades(pdfs), gap_us)
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        rows = [(symbol, r[0], r[1] + gap_us, r[2], r[3]) for r in st["runs"]]
-        st["runs"] = [r for r in st["runs"] if r[1] + gap_us >= wm_us]
-        st["v"] += 1
-        emitted = previously_open + [r[1] for r in rows]
-        state.update((json.dumps(st),))
-        if st["runs"]:
-            state.setTimeoutTimestamp(max((st["runs"][0][1] + gap_us) // 1000 + 1, wm_us // 1000 + 1))
-        rows.append((symbol, HEADER, 0, 0, 0))
-        out = pd.DataFrame(rows, columns=["symbol", "start_us", "end_us", "trades", "volume"]).astype(
-            {"start_us": "int64", "end_us": "int64", "trades": "int64", "volume": "int64"})
-        out["_version"] = st["v"]
-        out["_horizon"] = min(emitted) if emitted else NO_HORIZON
-        yield out
-    return run_state
-
-
 # ---------------------------------------------------------------- news: one emission per url key per window
 NEWS_SCHEMA = "url_key string, url string, title string, fetched_us long"
 

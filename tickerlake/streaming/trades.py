@@ -9,13 +9,13 @@ trigger) and returns its result read back as a batch DataFrame.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tickerlake.streaming import sinks as S
 from tickerlake.streaming import state as ST
-from tickerlake.streaming.sources import counted_trades, market_session_date
+from tickerlake.streaming.sources import counted_trades, is_late, market_session_date
 
 C = F.col
 
@@ -28,7 +28,8 @@ def minute_bars(ticks: DataFrame, folder: str, available_now: bool = True,
     """OHLCV bars per symbol and ``interval`` (one minute by default); each trade once, late trades dropped and counted.
 
     Update-mode window aggregation: state holds only windows the watermark has
-    not passed.  Returns the bars and ``{"rows", "late"}`` of the input.
+    not passed.  Returns the bars and ``{"rows", "late"}``: all trades read so far,
+    also by earlier runs on the same folder, and the late ones among them.
     """
     trades = counted_trades(ticks)
     order = F.struct("time", "id")
@@ -37,10 +38,11 @@ def minute_bars(ticks: DataFrame, folder: str, available_now: bool = True,
                  F.min("price").alias("low"), F.max_by("price", order).alias("close"),
                  F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("trades"))
             .select("symbol", C("w.start").alias("window_start"), "open", "high", "low", "close", "volume", "trades"))
-    q = S.run_changelog(bars, f"{folder}/bars", f"{folder}/checkpoint", available_now)
-    spark = ticks.sparkSession
-    out = S.latest(spark, f"{folder}/bars", ["symbol", "window_start"])
-    return out, S.lateness_report(q)
+    S.run_changelog(bars, f"{folder}/bars", f"{folder}/checkpoint", available_now)
+    out = S.latest(ticks.sparkSession, f"{folder}/bars", ["symbol", "window_start"])
+    report = S.count_rows(ticks.select("time", "received_at"), {"rows": F.lit(True), "late": is_late()}, f"{folder}/lateness",
+                          f"{folder}/lateness_checkpoint", available_now)
+    return out, report
 
 
 def rolling_stats(ticks: DataFrame, folder: str, size: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
@@ -107,18 +109,34 @@ def indicator_alerts(ticks: DataFrame, folder: str) -> DataFrame:
 
 
 def volume_spikes(ticks: DataFrame, folder: str, n: int = 20, k: float = 3.0) -> DataFrame:
-    """One-minute bars whose volume exceeds ``k`` times the mean of the symbol's previous ``n`` bars."""
-    log = _stateful(ticks, ST.spike_state_fn(n, k), ST.SPIKE_SCHEMA, folder)
-    return (S.snapshot_view(log, "symbol", "ws_us")
-            .select("symbol", F.timestamp_micros("ws_us").alias("window_start"), "volume", "mean_prev", "ratio"))
+    """One-minute bars whose volume exceeds ``k`` times the mean of the symbol's previous ``n`` bars.
+
+    The stream keeps the minute bars; the comparison is a view over them.
+    """
+    bars, _ = minute_bars(ticks, folder)
+    before = Window.partitionBy("symbol").orderBy("window_start").rowsBetween(-n, -1)
+    rows = bars.withColumns({"mean_prev": F.avg("volume").over(before), "_bars": F.count("*").over(before)})
+    spikes = rows.filter((C("_bars") == n) & (C("volume") > k * C("mean_prev")))
+    return spikes.select("symbol", "window_start", "volume", "mean_prev", F.try_divide(C("volume"), C("mean_prev")).alias("ratio"))
 
 
 def activity_runs(ticks: DataFrame, folder: str, gap_minutes: int = 5) -> DataFrame:
-    """Runs of trades per symbol at most ``gap_minutes`` apart; run_end is the last trade plus the gap."""
-    log = _stateful(ticks, ST.run_state_fn(gap_minutes * ST.MINUTE_US), ST.RUN_SCHEMA, folder)
-    return (S.snapshot_view(log, "symbol", "start_us")
-            .select("symbol", F.timestamp_micros("start_us").alias("run_start"),
-                    F.timestamp_micros("end_us").alias("run_end"), "trades", "volume"))
+    """Runs of trades per symbol at most ``gap_minutes`` (one or more) apart; run_end is the last trade plus the gap.
+
+    Trades of one minute are never further apart than that, so the stream keeps
+    only each minute's first and last trade, count and volume, and the view joins
+    minutes into runs.
+    """
+    minutes = counted_trades(ticks).groupBy("symbol", F.window("time", "1 minute").alias("w")).agg(
+        F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("trades"), F.sum("volume").alias("volume"))
+    S.run_changelog(minutes.select("symbol", C("w.start").alias("minute"), "first", "last", "trades", "volume"), f"{folder}/minutes", f"{folder}/checkpoint")
+    rows = S.latest(ticks.sparkSession, f"{folder}/minutes", ["symbol", "minute"])
+    series, gap = Window.partitionBy("symbol").orderBy("minute"), F.make_interval(mins=F.lit(gap_minutes))
+    rows = rows.withColumn("_new", (C("first") > F.lag("last").over(series) + gap).cast("int"))
+    rows = rows.withColumn("_run", F.coalesce(F.sum("_new").over(series), F.lit(0)))
+    return rows.groupBy("symbol", "_run").agg(
+        F.min("first").alias("run_start"), (F.max("last") + gap).alias("run_end"), F.sum("trades").alias("trades"),
+        F.sum("volume").alias("volume")).drop("_run")
 
 
 def select_events(ticks: DataFrame, folder: str, symbols: list[str], match_types: list[str] | None = None) -> DataFrame:
