@@ -58,7 +58,9 @@ def write_archives(pages: DataFrame, folder: str, captured_at: Column) -> None:
     files = max(1, -(-(marks.agg(F.sum("bytes")).first()[0] or 0) // FILE_BYTES))
     holders = marks.groupBy("digest").agg(F.max("page_id").alias("holder"))
     marks = marks.select("page_id", "digest").distinct().join(holders, "digest")
-    rows = rows.join(marks, ["page_id", "digest"], "left")
+    # Both sides are dealt alike, so the pages move once, and each task of the join writes an archive.
+    key = ["page_id", "digest"]
+    rows = rows.repartition(files, *key).join(marks.repartition(files, *key), key, "left")
     full = F.coalesce(F.col("holder") == F.col("page_id"), F.lit(True))
     payload = F.when(full, F.col("html")).otherwise("")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -73,20 +75,25 @@ def write_archives(pages: DataFrame, folder: str, captured_at: Column) -> None:
             F.col("holder").cast("string"), F.lit(">"))),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         (F.octet_length(http) + F.octet_length(payload)).cast("string"), F.lit("\r\n\r\n"))
-    rows.select("page_id", F.concat(head, http, payload).alias("value")).repartition(files, "page_id").select("value").write.option(
-        "lineSep", "\r\n\r\n").option("compression", "gzip").text(folder)
+    rows.select(F.concat(head, http, payload).alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(folder)
 
 
 def records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """(offset in the uncompressed archive, header fields, block) of every record of a gzip WARC file, read as a stream."""
+    """(offset in the uncompressed archive, header fields, block) of every record of a gzip WARC file, read as a stream.
+
+    The file may be one gzip member or many, as where each record is one of its own.
+    """
     unzip, held, start, at = zlib.decompressobj(31), bytearray(), 0, 0
 
     def more() -> bool:
-        nonlocal at
+        nonlocal at, unzip
         if at >= len(data):
             return False
-        held.extend(unzip.decompress(data[at:at + PIECE]))
-        at += PIECE
+        piece = data[at:at + PIECE]
+        held.extend(unzip.decompress(piece))
+        at += len(piece)
+        if unzip.eof:
+            at, unzip = at - len(unzip.unused_data), zlib.decompressobj(31)
         return True
 
     while True:
