@@ -96,10 +96,12 @@ def learn_profiles(docs: DataFrame, use: Column, length: int = LENGTH, per_langu
     """Profiles from the rows of ``docs`` that ``use`` marks and whose lang is not null.
 
     About ``per_language`` documents of each language are read, chosen by a
-    hash of doc_id; their n-grams are counted where they lie and added up.
+    hash of doc_id; their n-grams are counted where they lie and added up.  The
+    share to read of each language is broadcast, like the profiles later: a few
+    numbers per language, so that no text moves.
     """
-    rows = docs.filter(use & F.col("lang").isNotNull())
-    sizes = rows.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count("*")).alias("share"))
+    rows = docs.filter(use & F.col("lang").isNotNull()).select("doc_id", "lang", "text")
+    sizes = F.broadcast(rows.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count("*")).alias("share")))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = rows.join(sizes, "lang").filter(chance < F.col("share")).select("lang", "text")
 
