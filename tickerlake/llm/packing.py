@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 SIZE = 2048
 GROUP = 2048
 END = 1
+#: This string has an id of its own in the vocabulary, also where a text holds it.
+END_OF_TEXT = "<|endoftext|>"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _encoders: dict[int, Encoder] = {}
 
@@ -46,7 +48,7 @@ class Encoder(dict):
     def __init__(self, ranks: str, remembered: int = 1_000_000) -> None:
         super().__init__()
         pairs = (line.split() for line in ranks.splitlines())
-        self.coder = tiktoken.Encoding("packing", pat_str=PATTERN, special_tokens={},
+        self.coder = tiktoken.Encoding("packing", pat_str=PATTERN, special_tokens={END_OF_TEXT: 50256},
                                        mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
         self.remembered = remembered
 
@@ -60,7 +62,8 @@ class Encoder(dict):
         return ids
 
     def plain(self, text: str) -> bytes:
-        return array("I", self.coder.encode_ordinary(text)).tobytes()
+        marked = END_OF_TEXT in text
+        return array("I", self.coder.encode(text, allowed_special="all") if marked else self.coder.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         words = f"\n{text}".replace("\n", " \n").split(" ")
