@@ -10,8 +10,10 @@ agree for all hash functions or for none.  Pairs that may reach the threshold ar
 Groups of thousands of near copies are never expanded into all pairs.  A
 band's members are first compared with its smallest one, then, in a few turns,
 with one member that this has left in another component.  Only members still in
-different components after that are compared with each other, by their bits and
-in one of the bands they share.
+different components after that are compared with each other, in one of the bands
+they share.  Each band's members are first set against its largest component's
+root: how two texts differ from the same third one bounds what they share closely
+enough to leave out nearly all pairs just under the threshold.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ BANDS, ROWS = 32, 5
 BANDED, HASHES = BANDS * ROWS, 1024
 TURNS = 2
 BLOCK = 4096
+#: Bits in the map of a text's differences from its center.
+MAP = 512
 _LANES = 0x5555555555555555
 _ODD = mix(np.arange(1, HASHES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _PLUS = mix(np.arange(1001, HASHES + 1001, dtype=np.uint64)).astype(np.uint32)
@@ -121,15 +125,18 @@ def likelier(percent: int) -> Column:
     return _estimated(unequal, HASHES - BANDED, percent)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets have a similarity of at least ``percent``."""
+def _with_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the text of both."""
     pairs = staged(pairs.select("a", "b").distinct(), "pairs")
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").filter("id is not null")
     texts = staged(near(texts, "id", wanted).join(wanted, "id", "left_semi"), "texts")
-    both = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b").join(
+    return pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b").join(
         texts.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a").select("a", "b", "a_text", "b_text")
 
+
+def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets have a similarity of at least ``percent``."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
@@ -139,7 +146,55 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
                 good = [100 * n >= percent * (len(x) + len(y) - n) for n, x, y in zip(shared, left, right, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1)], names=["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    return both.mapInArrow(compare, "a long, b long")
+    return _with_texts(pairs, docs).mapInArrow(compare, "a long, b long")
+
+
+PARTS = ("gone", "new")
+DIFFERENCES = "center long, id long, center_size long, center_key long, " + ", ".join(
+    f"{part}_n long, {part}_extra long, {part}_bits array<long>" for part in PARTS)
+
+
+def differences(pairs: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
+    """How the shingle set of each text b differs from that of its center a: what is gone and what is new.
+
+    Both parts are given by their size, a bitmap of ``MAP`` bits, and how many
+    shingles share a bit with another of the part.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                centers, own = shingle_sets(part.column(2), shingle), shingle_sets(part.column(3), shingle)
+                columns: list[list] = [[len(c) for c in centers], [int(c.sum(dtype=np.uint64).view(np.int64)) for c in centers]]
+                for from_sets, without in ((centers, own), (own, centers)):
+                    rest = [np.setdiff1d(x, y, assume_unique=True) for x, y in zip(from_sets, without, strict=True)]
+                    places = [np.unique(mix(r) % np.uint64(MAP)) for r in rest]
+                    maps = np.zeros((len(rest), MAP), bool)
+                    for row, place in zip(maps, places, strict=True):
+                        row[place.astype(np.int64)] = True
+                    columns += [[len(r) for r in rest], [len(r) - len(x) for r, x in zip(rest, places, strict=True)],
+                                np.packbits(maps, axis=1).view(np.int64).tolist()]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(1), *(pa.array(c, pa.list_(pa.int64()) if k in (4, 7) else pa.int64()) for k, c in enumerate(columns))],
+                    names=[column.split()[0] for column in DIFFERENCES.split(", ")])
+
+    return _with_texts(pairs, docs).mapInArrow(compare, DIFFERENCES)
+
+
+def possible(percent: int) -> Column:
+    """Whether the differences of a and b from the same center allow a similarity of ``percent``.
+
+    Two texts share what neither lacks of the center, and what is new in both.
+    The bitmaps never put the shared part of two differences too low, so no pair
+    that reaches ``percent`` is left out.
+    """
+    shared = F.col("a_center_size") - F.col("a_gone_n") - F.col("b_gone_n")
+    for part in PARTS:
+        bits = F.lit(0)
+        for k in range(MAP // 64):
+            bits = bits + F.bit_count(F.col(f"a_{part}_bits")[k].bitwiseAND(F.col(f"b_{part}_bits")[k]))
+        shared = shared + F.least(f"a_{part}_n", f"b_{part}_n", bits + F.least(f"a_{part}_extra", f"b_{part}_extra"))
+    return (F.col("a_center_key") != F.col("b_center_key")) | ((100 + percent) * shared >= percent * (F.col("a_size") + F.col("b_size")))
 
 
 def near_copies(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -188,15 +243,20 @@ def near_copies(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT)
             break
         links = staged(links.unionByName(found), "linked")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    rest = rooted.filter("id <> a").join(alone, "id").select(
-        "band", "id", "root", "size", "bits", "more", "bands", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own"),
+    centers = rooted.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(F.max_by("root", F.struct("n", "root")).alias("center"))
+    rest = rooted.filter("id <> a").join(centers, "band")
+    apart = staged(differences(rest.select(F.col("center").alias("a"), F.col("id").alias("b")), docs, shingle), "differences")
+    known = ["id", "root", "size", "bits", "more", "bands", *(c for c in apart.columns if c not in ("id", "center"))]
+    rest = rest.join(apart, ["id", "center"]).join(alone, "id").select(
+        "band", *known, F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     sides = [rest.select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                         *(F.col(c).alias(f"{side}_{c}") for c in ("id", "root", "size", "bits", "more", "bands", "own"))) for side in ("a", "b")]
+                         *(F.col(c).alias(f"{side}_{c}") for c in (*known, "own"))) for side in ("a", "b")]
     crossing = (F.col("a_id") < F.col("b_id")) & (F.col("a_root") != F.col("b_root")) & (
         (F.col("low") == F.col("high")) | (F.col("a_own") != F.col("b_own")))
     once = F.array_min(F.array_intersect("a_bands", "b_bands")) == F.col("band")
-    others = sides[0].join(sides[1], ["band", "low", "high"]).filter(crossing & likely(percent) & likelier(percent) & once).select(
+    others = sides[0].join(sides[1], ["band", "low", "high"]).filter(
+        crossing & likely(percent) & possible(percent) & likelier(percent) & once).select(
         F.col("a_id").alias("a"), F.col("b_id").alias("b"))
     more = confirmed(others, docs, shingle, percent)
 
