@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerlake.functions import windows as W
+from tickerlake.operators.portfolio import priced
+from tickerlake.operators.risk import rolling_volatility
 
 C = F.col
 
@@ -88,3 +95,49 @@ def derivative_metrics(derivatives: DataFrame, bars: DataFrame, stock_bars: Data
         F.when(warrant, C("price") - intrinsic).alias("time_value"),
         F.when(warrant, 100.0 * (F.try_divide(break_even, C("spot")) - 1)).alias("premium_pct"),
         F.when(warrant, F.try_divide(C("spot"), C("price") * ratio)).alias("gearing"))
+
+
+GREATEST_VOLATILITY = 5.0
+_erfc = np.frompyfunc(math.erfc, 1, 1)
+
+
+def call_value(spot: np.ndarray, strike: np.ndarray, years: np.ndarray, volatility: np.ndarray) -> np.ndarray:
+    """What a call is worth without interest or dividends."""
+    spread = volatility * np.sqrt(years)
+    d = np.log(spot / strike) / spread + spread / 2
+    below = [np.asarray(_erfc(-x / math.sqrt(2)), float) / 2 for x in (d, d - spread)]
+    return spot * below[0] - strike * below[1]
+
+
+@F.pandas_udf(T.DoubleType())
+def implied_volatility(price: pd.Series, spot: pd.Series, strike: pd.Series, years: pd.Series) -> pd.Series:
+    """The volatility at which a call has this price, found by halving; null if there is none up to ``GREATEST_VOLATILITY``."""
+    parts = pd.DataFrame({"price": price, "spot": spot, "strike": strike, "years": years}).astype(float)
+    fits = (parts > 0).all(axis=1) & np.isfinite(parts).all(axis=1)
+    fits &= parts["price"] - np.maximum(parts["spot"] - parts["strike"], 0) >= 1e-6
+    price, *terms = (parts.loc[fits, name].to_numpy() for name in parts)
+    low, high = np.zeros(len(price)), np.full(len(price), GREATEST_VOLATILITY)
+    reached = call_value(*terms, high) >= price
+    for _ in range(30):
+        middle = (low + high) / 2
+        dear = call_value(*terms, middle) >= price
+        low, high = np.where(dear, low, middle), np.where(dear, middle, high)
+    out = pd.Series(np.nan, parts.index)
+    out[fits] = np.where(reached, high, np.nan)
+    return out.astype("Float64").mask(out.isna())
+
+
+def warrant_volatility(derivatives: DataFrame, bars: DataFrame, stock_bars: DataFrame) -> DataFrame:
+    """Per warrant and session, the volatility its price implies beside what its underlying share showed over the last 30 bars.
+
+    Both bar tables hold one row per symbol and time.  What lacks a part is null.
+    """
+    warrants = derivatives.filter("kind = 'warrant'").select("symbol", "underlying_symbol", "exercise_price", "exercise_ratio", "maturity_date")
+    shares = stock_bars.filter(C("close").isNotNull()).join(warrants.select(C("underlying_symbol").alias("symbol")).distinct(), "symbol", "left_semi")
+    shown = rolling_volatility(shares).select("symbol", "time", C("vol").alias("realised_vol")).join(
+        shares.select("symbol", "time", C("close").alias("underlying_close")), ["symbol", "time"]).withColumnRenamed("symbol", "underlying_symbol")
+    df = priced(bars).select("symbol", "time", "close").join(warrants, "symbol").join(shown, ["underlying_symbol", "time"], "left")
+    implied = implied_volatility(C("close") * C("exercise_ratio"), "underlying_close", "exercise_price", F.date_diff("maturity_date", "time") / 365)
+    return df.withColumn("implied_vol", implied).select(
+        "symbol", "time", "underlying_symbol", "close", "underlying_close", "implied_vol", "realised_vol",
+        F.try_divide("implied_vol", "realised_vol").alias("vol_ratio"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.windows import EXACT
-from tickerlake.operators.trades import first_arrivals, session_date
+from tickerlake.operators.trades import MARKET_OFFSET_HOURS, first_arrivals, session_date
 
 C = F.col
 CELL_MICROS = 60 * 1_000_000
@@ -69,6 +69,50 @@ def trade_quote_match(ticks: DataFrame, book: DataFrame) -> DataFrame:
         F.when(C("_both") > 0, 20000.0 * F.abs("_off").cast("double") / C("_both").cast("double")).alias("effective_spread_bps"))
 
 
+#: Trading hours in microseconds of the market's day: 09:00-11:30 and 13:00-14:45.
+HOURS = [(9 * 60 * CELL_MICROS, 690 * CELL_MICROS), (13 * 60 * CELL_MICROS, 885 * CELL_MICROS)]
+
+
+def quoted_liquidity(book: DataFrame) -> DataFrame:
+    """Per symbol and session, how long both sides were quoted, and the time-weighted spread and value at the best prices.
+
+    Updates without a finite best price above 0 are passed over, and repeated
+    rows are one.  Each state of the book lasts until the symbol's next update.
+    States are followed within minutes; what a minute starts with, and when the
+    next one with an update begins, comes from one row per minute.
+    """
+    cell = ["symbol", "session_date", "_cell"]
+    updates = book.filter(C("side").isin("B", "S") & (C("price_1") > 0) & (C("price_1") < float("inf"))).distinct()
+    volume = F.coalesce("volume_1", F.lit(0))
+    states = updates.groupBy("symbol", "time").agg(
+        F.max(F.when(C("side") == "B", F.struct(C("price_1").alias("price"), volume.alias("volume")))).alias("bid"),
+        F.min(F.when(C("side") == "S", F.struct(C("price_1").alias("price"), (-volume).alias("less")))).alias("ask"), F.count("*").alias("updates"))
+    states = states.withColumns({
+        "session_date": session_date(), "_at": F.pmod(F.unix_micros("time") + MARKET_OFFSET_HOURS * 60 * CELL_MICROS, F.lit(24 * 60 * CELL_MICROS))}).withColumn(
+        "_cell", F.floor(C("_at") / CELL_MICROS))
+    minutes = states.groupBy(*cell).agg(F.min("_at").alias("_first"), *(
+        F.max_by(side, F.when(C(side).isNotNull(), C("_at"))).alias(f"_{side}") for side in ("bid", "ask")))
+    series = Window.partitionBy("symbol", "session_date").orderBy("_cell")
+    carried = minutes.select(*cell, F.lead("_first", 1, 24 * 60 * CELL_MICROS).over(series).alias("_until"), *(
+        F.last(f"_{side}", ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_{side}") for side in ("bid", "ask")))
+    within = Window.partitionBy(*cell).orderBy("_at")
+    upto = within.rowsBetween(Window.unboundedPreceding, 0)
+    df = states.join(carried, cell).withColumns({
+        "_end": F.coalesce(F.lead("_at").over(within), "_until"),
+        **{side: F.coalesce(F.last(side, ignorenulls=True).over(upto), f"_{side}") for side in ("bid", "ask")}})
+    lasting = sum((F.greatest(F.least("_end", F.lit(b)) - F.greatest("_at", F.lit(a)), F.lit(0)) for a, b in HOURS), F.lit(0))
+    bid, ask = C("bid.price"), C("ask.price")
+    df = df.withColumns({"_quoted": F.when(bid < ask, lasting), "_crossed": F.when(bid >= ask, lasting)})
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(value * C("_quoted")), F.sum("_quoted"))
+
+    return df.groupBy("symbol", "session_date").agg(
+        F.sum("updates").alias("updates"), *((F.coalesce(F.sum(f"_{kind}"), F.lit(0)) / 1e6).alias(f"{kind}_seconds") for kind in ("quoted", "crossed")),
+        mean(20000 * (ask - bid) / (ask + bid)).alias("spread_bps"), mean(bid * C("bid.volume") * 1000).alias("bid_value"),
+        mean(ask * -C("ask.less") * 1000).alias("ask_value"))
+
+
 LEVELS = [f"{what}_{level}" for level in (1, 2, 3) for what in ("price", "volume")]
 
 

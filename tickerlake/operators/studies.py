@@ -1,4 +1,4 @@
-"""Studies that line prices up with other dated facts: dividends, news, and past returns."""
+"""Studies that line prices up with other dated facts: dividends, news, past returns and industries."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions import windows as W
 from tickerlake.functions.windows import EXACT
 from tickerlake.operators.news import publish_instant
+from tickerlake.operators.portfolio import priced
 from tickerlake.operators.trades import session_date
 
 C = F.col
@@ -108,3 +109,24 @@ def momentum_deciles(bars: DataFrame, index: DataFrame, groups: int = 10) -> Dat
     following = C("month") + 1
     first_day = F.make_date(F.floor(following / 12).cast("int"), (following % 12 + 1).cast("int"), F.lit(1))
     return held.join(market, "month", "left").select(first_day.alias("month"), "decile", "stocks", "mean_return", "cum_return", "index_return")
+
+
+def sector_rotation(bars: DataFrame, listing: DataFrame, profiles: DataFrame, index: DataFrame, span: int = 60) -> DataFrame:
+    """Industry indices weighted by market value, their change over ``span`` sessions against the market's, and each session's ranking.
+
+    A stock counts on a session if it has a bar then and an earlier one.  All
+    sessions weigh it by the shares of its latest profile; ``profiles`` hold one
+    row per symbol, ``bars`` one per symbol and time.
+    """
+    shares = profiles.filter("outstanding_shares > 0").select("symbol", "outstanding_shares")
+    industries = listing.groupBy("symbol").agg(F.min("icb_code").alias("industry")).filter("industry is not null").join(shares, "symbol")
+    moves = priced(bars).select("symbol", "time", "close", W.prev("close").alias("_before")).filter("_before is not null").join(industries, "symbol")
+    worth, before = (F.sum(C("outstanding_shares") * C(price)) for price in ("close", "_before"))
+    days = moves.groupBy("industry", "time").agg(F.count("*").alias("members"), (worth / before).alias("_factor")).join(index, "time", "left")
+    series = W.ordered("industry")
+    days = days.withColumn("index_level", 1000 * F.product("_factor").over(W.cumulative("industry")))
+    change, market = (100 * (F.try_divide(C(level), F.lag(level, span).over(series)) - 1) for level in ("index_level", "index_close"))
+    days = days.withColumns({f"change_{span}": change, f"excess_{span}": change - market})
+    place = F.rank().over(Window.partitionBy("time").orderBy(C(f"change_{span}").desc_nulls_last()))
+    return days.select("time", "industry", "members", "index_level", f"change_{span}", f"excess_{span}",
+                       F.when(C(f"change_{span}").isNotNull(), place).alias("rank"))

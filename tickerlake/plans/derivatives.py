@@ -20,3 +20,7 @@ def futures_front_month(spark: SparkSession, root: str) -> DataFrame:
 def derivative_metrics(spark: SparkSession, root: str) -> DataFrame:
     return D.derivative_metrics(C.table(spark, root, "derivatives"), _contract_bars(spark, root), C.merged(spark, root),
                                 C.table(spark, root, "index_bars").dropDuplicates(["index_code", "time"]))
+
+
+def warrant_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return D.warrant_volatility(C.table(spark, root, "derivatives"), _contract_bars(spark, root), C.merged(spark, root))

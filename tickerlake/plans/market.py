@@ -44,6 +44,10 @@ def ownership_concentration(spark: SparkSession, root: str) -> DataFrame:
     return RF.ownership_concentration(C.table(spark, root, "profiles"))
 
 
+def holder_changes(spark: SparkSession, root: str) -> DataFrame:
+    return RF.holder_changes(C.table(spark, root, "profiles"))
+
+
 def category_summary(spark: SparkSession, root: str) -> DataFrame:
     return RF.category_summary(C.table(spark, root, "listing"), C.table(spark, root, "funds"),
                                C.table(spark, root, "articles"))

@@ -25,3 +25,8 @@ def momentum_deciles(spark: SparkSession, root: str) -> DataFrame:
 
 def peer_comparison(spark: SparkSession, root: str) -> DataFrame:
     return FD.peer_comparison(FD.to_long(C.table(spark, root, "statements")), C.table(spark, root, "listing"))
+
+
+def sector_rotation(spark: SparkSession, root: str) -> DataFrame:
+    return S.sector_rotation(C.merged(spark, root), C.table(spark, root, "listing"), latest_per_key(C.table(spark, root, "profiles"), ["symbol"]),
+                             C.index_close(spark, root))
