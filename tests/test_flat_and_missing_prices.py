@@ -22,7 +22,7 @@ def flat(spark):
 def test_zero_close_gives_nulls_not_errors(flat):
     assert signals.sma_grid_search(flat).count() > 0
     assert indicators.volume_flow(flat).count() == 60
-    assert risk.drawdown(flat.filter("time = '2024-01-06'")).first()["drawdown"] is None
+    assert risk.drawdown(flat.filter("time = '2024-01-06'")).first()["drawdown"] == 0
 
 
 def test_flat_window_has_no_cci(flat):

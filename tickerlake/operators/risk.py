@@ -41,8 +41,9 @@ def equity_curve(closes: DataFrame) -> DataFrame:
 
 
 def drawdown(bars: DataFrame) -> DataFrame:
+    """The fall from the highest close so far, 0 at the peak itself even if that is 0, and the deepest fall so far."""
     peak = F.max("close").over(W.cumulative())
-    df = bars.withColumn("drawdown", F.try_divide(C("close") - peak, peak))
+    df = bars.withColumn("drawdown", F.when(C("close") == peak, 0.0).otherwise(F.try_divide(C("close") - peak, peak)))
     return df.select("symbol", "time", "drawdown", F.min("drawdown").over(W.cumulative()).alias("max_drawdown"))
 
 

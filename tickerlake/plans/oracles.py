@@ -160,7 +160,7 @@ DRAWDOWN = f"""WITH {_MERGED.strip()},
 p AS (SELECT symbol, time, close, max(close) OVER (PARTITION BY symbol ORDER BY time
                                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
       FROM merged WHERE close IS NOT NULL),
-d AS (SELECT symbol, time, (close - peak) / peak AS drawdown FROM p)
+d AS (SELECT symbol, time, CASE WHEN close = peak THEN 0 ELSE (close - peak) / peak END AS drawdown FROM p)
 SELECT symbol, time, drawdown, min(drawdown) OVER (PARTITION BY symbol ORDER BY time
                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS max_drawdown
 FROM d"""
