@@ -8,6 +8,7 @@ brute-force pandas computations of the same definitions.
 
 from __future__ import annotations
 
+import json
 import os
 
 import numpy as np
@@ -22,6 +23,7 @@ from tickerlake.schemas import BARS, BOOK_EVENTS, TICKS
 from tickerlake.sources.bars import merged_bars
 from tickerlake.streaming import book as BK
 from tickerlake.streaming import breadth as SB
+from tickerlake.streaming import state as ST
 from tickerlake.streaming import trades as T
 from tickerlake.streaming.sources import folder_stream
 
@@ -170,6 +172,25 @@ def test_indicator_alerts_match_batch(spark, ticks, scratch):
     assert_same_rows(got.toPandas(), brute_alerts(ticks), rel=1e-7, abs_=1e-7)
 
 
+def test_alert_state_keeps_only_minutes_that_may_change():
+    class State:
+        exists, hasTimedOut = False, False
+
+        def getCurrentWatermarkMs(self):
+            return 0
+
+        def update(self, value):
+            self.kept = json.loads(value[0])
+
+        def setTimeoutTimestamp(self, at):
+            pass
+
+    state, minutes = State(), np.arange(600) * 60_000_000
+    closes = pd.DataFrame({"ws_us": minutes, "t_us": minutes + 5, "id": np.arange(600), "price": np.sin(np.arange(600)) + 9})
+    list(ST.alert_state(("AAA",), iter([closes]), state))
+    assert len(state.kept["bars"]) == 11
+
+
 def test_volume_spikes_match_batch(spark, ticks, scratch):
     got = replay(spark, ticks, scratch, TICKS, T.volume_spikes)
     rows = []

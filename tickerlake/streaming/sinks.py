@@ -18,6 +18,8 @@ Three sink shapes:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,6 +45,14 @@ def run_files(df: DataFrame, path: str, checkpoint: str, partition_by: list[str]
     return _finish(q) if available_now else q
 
 
+def run_batches(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Call ``write`` with every micro-batch's rows and number; with ``available_now`` run to the end of input."""
+    w = (df.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint))
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    q = w.start()
+    return _finish(q) if available_now else q
+
+
 def run_changelog(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Write each micro-batch's updated rows to ``path/_batch=<id>`` (idempotent per batch)."""
 
@@ -50,10 +60,7 @@ def run_changelog(df: DataFrame, path: str, checkpoint: str, available_now: bool
         (batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(path))
 
-    w = (df.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    q = w.start()
-    return _finish(q) if available_now else q
+    return run_batches(df, write, checkpoint, available_now)
 
 
 def latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:

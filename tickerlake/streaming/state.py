@@ -1,11 +1,12 @@
 """Per-symbol state machines for ``applyInPandasWithState``.
 
-Each function receives one symbol's new counted trades (``t_us`` epoch
-microseconds, ``id``, ``price``, ``volume``) and keeps only:
+The alerts function receives the last trade of one symbol's minutes (``ws_us``
+the minute and ``t_us`` the trade's time in epoch microseconds, ``id``,
+``price``) and keeps only:
 
-* the one-minute bars that may still change (a bar is final once the
-  watermark passes its end, because no on-time trade can be older than the
-  watermark), and
+* the last trades of the minutes that may still change (a minute is final once
+  the symbol has a trade later than its end by the lateness limit, because no
+  trade on time can then belong to it), and
 * a fixed-size summary of the finalised past (indicator averages).
 
 On every call it emits a versioned snapshot of the symbol's open region (see
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 import pandas as pd
 
 MINUTE_US = 60_000_000
+LATENESS_US = 10 * MINUTE_US
 NO_HORIZON = 2 ** 62
 HEADER = -1
 
@@ -39,44 +41,14 @@ def seeded_step(st: dict, x: float, n: int, alpha: float) -> float | None:
     return st["v"]
 
 
-# ---------------------------------------------------------------- minute bars from trades
-def merge_bars(bars: dict, trades: pd.DataFrame) -> dict:
-    """Fold trades into open bars keyed by minute: open/close by (time, id), high, low, volume, count."""
-    if trades.empty:
-        return bars
-    t = trades.sort_values(["t_us", "id"], kind="mergesort")
-    t = t.assign(m=(t["t_us"] // MINUTE_US) * MINUTE_US)
-    g = t.groupby("m", sort=True)
-    first = g.head(1).set_index("m")
-    last = g.tail(1).set_index("m")
-    agg = g.agg(high=("price", "max"), low=("price", "min"), volume=("volume", "sum"), trades=("id", "size"))
-    for m, row in agg.iterrows():
-        new = [int(first.at[m, "t_us"]), int(first.at[m, "id"]), float(first.at[m, "price"]), float(row["high"]),
-               float(row["low"]), int(last.at[m, "t_us"]), int(last.at[m, "id"]), float(last.at[m, "price"]),
-               int(row["volume"]), int(row["trades"])]
-        key = str(int(m))
-        old = bars.get(key)
-        if old is None:
-            bars[key] = new
-            continue
-        if (new[0], new[1]) < (old[0], old[1]):
-            old[0], old[1], old[2] = new[0], new[1], new[2]
-        if (new[5], new[6]) > (old[5], old[6]):
-            old[5], old[6], old[7] = new[5], new[6], new[7]
-        old[3], old[4] = max(old[3], new[3]), min(old[4], new[4])
-        old[8] += new[8]
-        old[9] += new[9]
+# ---------------------------------------------------------------- minute closes
+def merge_closes(bars: dict, closes: pd.DataFrame) -> dict:
+    """Keep the last trade of each minute, ``[t_us, id, price]``, by time and id."""
+    for minute, *trade in closes[["ws_us", "t_us", "id", "price"]].itertuples(index=False, name=None):
+        bars[str(minute)] = max(bars.get(str(minute), trade), trade, key=lambda t: t[:2])
     return bars
 
 
-def _trades(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    parts = [p for p in pdfs if len(p)]
-    if not parts:
-        return pd.DataFrame({"t_us": pd.Series(dtype="int64"), "id": pd.Series(dtype="int64"),
-                             "price": pd.Series(dtype="float64"), "volume": pd.Series(dtype="int64")})
-    return pd.concat(parts, ignore_index=True)
-
-
 def _split_final(bars: dict, watermark_us: int) -> tuple[list[int], list[int]]:
     keys = sorted(int(k) for k in bars)
     final = [k for k in keys if k + MINUTE_US <= watermark_us]
@@ -132,16 +104,18 @@ def alert_state(key, pdfs, state) -> Iterator[pd.DataFrame]:
     st = _load(state, {"v": 0, "bars": {}, "ind": {"g": {}, "l": {}, "e12": {}, "e26": {}, "sig": {}}})
     previously_open = sorted(int(k) for k in st["bars"])
     if not state.hasTimedOut:
-        st["bars"] = merge_bars(st["bars"], _trades(pdfs))
+        for closes in pdfs:
+            merge_closes(st["bars"], closes)
     wm_ms = state.getCurrentWatermarkMs()
-    final, still_open = _split_final(st["bars"], wm_ms * 1000)
+    latest = max((bar[0] for bar in st["bars"].values()), default=0)
+    final, still_open = _split_final(st["bars"], max(wm_ms * 1000, latest - LATENESS_US))
     rows = []
     for k in final:
-        close = st["bars"].pop(str(k))[7]
+        close = st["bars"].pop(str(k))[2]
         rows += [(symbol, k, a, close, v) for a, v in _indicator_step(st["ind"], close)]
     trial = json.loads(json.dumps(st["ind"]))
     for k in still_open:
-        close = st["bars"][str(k)][7]
+        close = st["bars"][str(k)][2]
         rows += [(symbol, k, a, close, v) for a, v in _indicator_step(trial, close)]
     st["v"] += 1
     emitted = previously_open + final + still_open

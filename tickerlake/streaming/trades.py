@@ -9,13 +9,13 @@ trigger) and returns its result read back as a batch DataFrame.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tickerlake.streaming import sinks as S
 from tickerlake.streaming import state as ST
-from tickerlake.streaming.sources import counted_trades, is_late, market_session_date
+from tickerlake.streaming.sources import LATENESS, counted_trades, is_late, market_session_date
 
 C = F.col
 
@@ -23,23 +23,55 @@ TICK_COLUMNS = ["id", "symbol", "time", "price", "volume", "side", "match_type",
 REQUIRED = ["id", "symbol", "time", "price", "volume", "match_type", "received_at"]
 
 
+def priced() -> Column:
+    """A trade's price after its time and id: the least value is the first trade's, the greatest the last one's."""
+    return F.struct("time", "id", "price")
+
+
+def trade_parts(ticks: DataFrame, folder: str, interval: str = "1 minute", available_now: bool = True, **measures: Column) -> DataFrame:
+    """Aggregates of the counted trades per symbol and ``interval`` (its start in ``start``), a row for each batch that has some.
+
+    Late trades are dropped, and of each id the first arrival counts.  Trades are
+    dealt out by symbol and interval, so a busy symbol is shared among tasks, and
+    one shuffle serves both the ids and the aggregates.  A redelivery can only
+    be on time within the lateness limit, so later batches need no older ids:
+    the others are forgotten.  The ids lie in two folders written in turn, and a
+    batch that is run again after a restart finds those of the batch before it.
+    """
+    parts = f"{folder}/parts"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        ids = batch.select("id", "time")
+        trades = (batch.withColumn("start", F.window("time", interval)["start"]).repartition("symbol", "start")
+                  .groupBy("symbol", "start", "id", "time")
+                  .agg(F.min_by(F.struct("price", "volume", "side"), "received_at").alias("t")).select("symbol", "start", "id", "time", "t.*"))
+        if batch_id:
+            before = spark.read.schema(ids.schema).parquet(f"{folder}/ids/{(batch_id - 1) % 2}")
+            trades, ids = trades.join(before, ["id", "time"], "left_anti"), ids.union(before)
+        (trades.groupBy("symbol", "start").agg(*(m.alias(name) for name, m in measures.items()))
+         .write.mode("overwrite").parquet(f"{parts}/_batch={batch_id}"))
+        last = ids.agg(F.max("time").alias("last"))
+        recent = ids.join(F.broadcast(last), C("time") >= C("last") - F.expr(f"INTERVAL {LATENESS}"))
+        recent.select("id", "time").distinct().write.mode("overwrite").parquet(f"{folder}/ids/{batch_id % 2}")
+
+    on_time = ticks.filter(~is_late()).select("id", "symbol", "time", "price", "volume", "side", "received_at")
+    S.run_batches(on_time, write, f"{folder}/checkpoint", available_now)
+    return ticks.sparkSession.read.parquet(parts).drop("_batch")
+
+
 def minute_bars(ticks: DataFrame, folder: str, available_now: bool = True,
                 interval: str = "1 minute") -> tuple[DataFrame, dict]:
     """OHLCV bars per symbol and ``interval`` (one minute by default); each trade once, late trades dropped and counted.
 
-    Update-mode window aggregation: state holds only windows the watermark has
-    not passed.  Returns the bars and ``{"rows", "late"}``: all trades read so far,
+    Returns the bars and ``{"rows", "late"}``: all trades read so far,
     also by earlier runs on the same folder, and the late ones among them.
     """
-    trades = counted_trades(ticks)
-    order = F.struct("time", "id")
-    bars = (trades.groupBy("symbol", F.window("time", interval).alias("w"))
-            .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"),
-                 F.min("price").alias("low"), F.max_by("price", order).alias("close"),
-                 F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("trades"))
-            .select("symbol", C("w.start").alias("window_start"), "open", "high", "low", "close", "volume", "trades"))
-    S.run_changelog(bars, f"{folder}/bars", f"{folder}/checkpoint", available_now)
-    out = S.latest(ticks.sparkSession, f"{folder}/bars", ["symbol", "window_start"])
+    parts = trade_parts(ticks, folder, interval, available_now, first=F.min(priced()), last=F.max(priced()), high=F.max("price"),
+                        low=F.min("price"), volume=F.sum("volume"), trades=F.count("*"))
+    out = parts.groupBy("symbol", C("start").alias("window_start")).agg(
+        F.min("first")["price"].alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max("last")["price"].alias("close"), F.sum("volume").alias("volume"), F.sum("trades").alias("trades"))
     report = S.count_rows(ticks.select("time", "received_at"), {"rows": F.lit(True), "late": is_late()}, f"{folder}/lateness",
                           f"{folder}/lateness_checkpoint", available_now)
     return out, report
@@ -63,23 +95,16 @@ def rolling_stats(ticks: DataFrame, folder: str, size: str = "5 minutes", slide:
 def market_totals(ticks: DataFrame, folder: str) -> DataFrame:
     """Per minute: market volume, value, buyer-minus-seller volume, and symbols up / down on the session.
 
-    The stream keeps per (symbol, minute) partial totals with the minute's
-    first and last price (update mode, bounded by the watermark).  The view
-    then compares each symbol's last price in a minute with its first
-    counted price of the session, and sums over symbols.
+    The stream keeps per (symbol, minute) totals with the minute's first and
+    last price.  The view then compares each symbol's last price in a minute
+    with its first counted price of the session, and sums over symbols.
     """
-    trades = counted_trades(ticks).withColumn("session_date", market_session_date(C("time")))
-    order = F.struct("time", "id")
-    per_symbol = (trades.groupBy("symbol", "session_date", F.window("time", "1 minute").alias("w"))
-                  .agg(F.sum("volume").alias("volume"),
-                       F.sum(C("price") * C("volume") * F.lit(1000.0)).alias("value"),
-                       (F.sum(F.when(C("side") == "B", C("volume")).otherwise(0))
-                        - F.sum(F.when(C("side") == "S", C("volume")).otherwise(0))).alias("net_volume"),
-                       F.min_by("price", order).alias("first_price"), F.max_by("price", order).alias("last_price"))
-                  .select("symbol", "session_date", C("w.start").alias("window_start"), "volume", "value",
-                          "net_volume", "first_price", "last_price"))
-    S.run_changelog(per_symbol, f"{folder}/per_symbol", f"{folder}/checkpoint")
-    minutes = S.latest(ticks.sparkSession, f"{folder}/per_symbol", ["symbol", "session_date", "window_start"])
+    signed = F.when(C("side") == "B", C("volume")).when(C("side") == "S", -C("volume")).otherwise(0)
+    parts = trade_parts(ticks, folder, volume=F.sum("volume"), value=F.sum(C("price") * C("volume") * F.lit(1000.0)),
+                        net_volume=F.sum(signed), first=F.min(priced()), last=F.max(priced()))
+    minutes = parts.groupBy("symbol", market_session_date(C("start")).alias("session_date"), C("start").alias("window_start")).agg(
+        F.sum("volume").alias("volume"), F.sum("value").alias("value"), F.sum("net_volume").alias("net_volume"),
+        F.min("first")["price"].alias("first_price"), F.max("last")["price"].alias("last_price"))
     opening = minutes.groupBy("symbol", "session_date").agg(
         F.min_by("first_price", C("window_start")).alias("session_open"))
     joined = minutes.join(opening, ["symbol", "session_date"])
@@ -90,21 +115,19 @@ def market_totals(ticks: DataFrame, folder: str) -> DataFrame:
                  F.count(F.when(C("last_price") < C("session_open"), 1)).alias("declining")))
 
 
-def _keyed_trades(ticks: DataFrame) -> DataFrame:
-    return counted_trades(ticks).select("symbol", "time", F.unix_micros("time").alias("t_us"), "id", "price", "volume")
-
-
-def _stateful(ticks: DataFrame, fn, schema: str, folder: str) -> DataFrame:
-    out = (_keyed_trades(ticks).groupBy("symbol")
-           .applyInPandasWithState(fn, schema, "state string", "append", GroupStateTimeout.EventTimeTimeout))
-    S.run_files(out, f"{folder}/log", f"{folder}/checkpoint")
-    return ticks.sparkSession.read.parquet(f"{folder}/log")
-
-
 def indicator_alerts(ticks: DataFrame, folder: str) -> DataFrame:
-    """RSI(14) threshold and MACD(12, 26, 9) cross alerts on one-minute closes, per symbol, with bounded state."""
-    log = _stateful(ticks, ST.alert_state, ST.ALERT_SCHEMA, folder)
-    return (S.snapshot_view(log, "symbol", "ws_us")
+    """RSI(14) threshold and MACD(12, 26, 9) cross alerts on one-minute closes, per symbol, with bounded state.
+
+    One stream turns trades into each minute's last trade; a second one reads
+    these and keeps the indicators of every symbol, so that no task holds a symbol's trades.
+    """
+    spark, parts = ticks.sparkSession, trade_parts(ticks, folder, last=F.max(priced()))
+    closes = (spark.readStream.schema(parts.schema).parquet(f"{folder}/parts").withWatermark("start", LATENESS)
+              .select("symbol", "start", F.unix_micros("start").alias("ws_us"), F.unix_micros("last.time").alias("t_us"), "last.id", "last.price"))
+    alerts = closes.groupBy("symbol").applyInPandasWithState(
+        ST.alert_state, ST.ALERT_SCHEMA, "state string", "append", GroupStateTimeout.EventTimeTimeout)
+    S.run_files(alerts, f"{folder}/log", f"{folder}/alerts_checkpoint")
+    return (S.snapshot_view(spark.read.parquet(f"{folder}/log"), "symbol", "ws_us")
             .select("symbol", F.timestamp_micros("ws_us").alias("window_start"), "alert", "close", "value"))
 
 
