@@ -191,6 +191,14 @@ def test_alert_state_keeps_only_minutes_that_may_change():
     assert len(state.kept["bars"]) == 11
 
 
+def test_only_ids_that_may_return_on_time_are_kept(spark, ticks, scratch):
+    replay(spark, ticks, scratch, TICKS, T.activity_runs)
+    kept = spark.read.parquet(f"{scratch}/run/ids/{(PARTS - 1) % 2}").toPandas()
+    recent = counted(ticks)
+    recent = recent[recent["time"] >= recent["time"].max() - pd.Timedelta(minutes=10)]
+    assert sorted(kept["id"]) == sorted(recent["id"])
+
+
 def test_volume_spikes_match_batch(spark, ticks, scratch):
     got = replay(spark, ticks, scratch, TICKS, T.volume_spikes)
     rows = []

@@ -150,11 +150,10 @@ def activity_runs(ticks: DataFrame, folder: str, gap_minutes: int = 5) -> DataFr
     only each minute's first and last trade, count and volume, and the view joins
     minutes into runs.
     """
-    minutes = counted_trades(ticks).groupBy("symbol", F.window("time", "1 minute").alias("w")).agg(
-        F.min("time").alias("first"), F.max("time").alias("last"), F.count("*").alias("trades"), F.sum("volume").alias("volume"))
-    S.run_changelog(minutes.select("symbol", C("w.start").alias("minute"), "first", "last", "trades", "volume"), f"{folder}/minutes", f"{folder}/checkpoint")
-    rows = S.latest(ticks.sparkSession, f"{folder}/minutes", ["symbol", "minute"])
-    series, gap = Window.partitionBy("symbol").orderBy("minute"), F.make_interval(mins=F.lit(gap_minutes))
+    parts = trade_parts(ticks, folder, first=F.min("time"), last=F.max("time"), trades=F.count("*"), volume=F.sum("volume"))
+    rows = parts.groupBy("symbol", "start").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("trades").alias("trades"), F.sum("volume").alias("volume"))
+    series, gap = Window.partitionBy("symbol").orderBy("start"), F.make_interval(mins=F.lit(gap_minutes))
     rows = rows.withColumn("_new", (C("first") > F.lag("last").over(series) + gap).cast("int"))
     rows = rows.withColumn("_run", F.coalesce(F.sum("_new").over(series), F.lit(0)))
     return rows.groupBy("symbol", "_run").agg(
