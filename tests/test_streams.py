@@ -199,6 +199,14 @@ def test_only_ids_that_may_return_on_time_are_kept(spark, ticks, scratch):
     assert sorted(kept["id"]) == sorted(recent["id"])
 
 
+def test_events_are_split_by_type_and_date_once(spark, sf001, ticks, scratch):
+    book = spark.readStream.schema(BOOK_EVENTS).parquet(f"{sf001}/book_events.parque[t]")
+    got = replay(spark, ticks, scratch, TICKS, lambda s, f: T.sink_events(s, book, f)).toPandas()
+    frames = {"trade": ticks, "book": pd.read_parquet(f"{sf001}/book_events.parquet")}
+    want = {(kind, d): n for kind, df in frames.items() for d, n in (df["time"] + pd.Timedelta(hours=7)).dt.date.value_counts().items()}
+    assert {(r.event_type, r.session_date): r.rows for r in got.itertuples()} == want
+
+
 def test_volume_spikes_match_batch(spark, ticks, scratch):
     got = replay(spark, ticks, scratch, TICKS, T.volume_spikes)
     rows = []

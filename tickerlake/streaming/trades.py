@@ -21,6 +21,7 @@ C = F.col
 
 TICK_COLUMNS = ["id", "symbol", "time", "price", "volume", "side", "match_type", "received_at"]
 REQUIRED = ["id", "symbol", "time", "price", "volume", "match_type", "received_at"]
+OPEN_FILES = 64
 
 
 def priced() -> Column:
@@ -219,15 +220,20 @@ def sink_events(ticks: DataFrame, book: DataFrame, folder: str) -> DataFrame:
     """Trades and book updates landed together, split by event type and session date, exactly once.
 
     Both streams are projected onto (event_type, session_date, symbol, time,
-    payload JSON) and unioned into one file sink with a single checkpoint.
+    payload JSON) and unioned into one stream with a single checkpoint.  Each
+    micro-batch has a folder of its own, so a batch that is run again replaces itself.
     Returns the row count per event type and session date, read back.
     """
     def shaped(df: DataFrame, kind: str) -> DataFrame:
         return df.select(F.lit(kind).alias("event_type"), market_session_date(C("time")).alias("session_date"),
                          "symbol", "time", F.to_json(F.struct(*df.columns)).alias("payload"))
 
-    events = shaped(ticks, "trade").unionByName(shaped(book, "book"))
-    S.run_files(events, f"{folder}/events", f"{folder}/checkpoint", partition_by=["event_type", "session_date"])
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # With a file open per type and date, no task has to sort its payloads first. The setting holds for this stream only.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES)
+        batch.write.mode("overwrite").partitionBy("event_type", "session_date").parquet(f"{folder}/events/_batch={batch_id}")
+
+    S.run_batches(shaped(ticks, "trade").unionByName(shaped(book, "book")), write, f"{folder}/checkpoint")
     stored = ticks.sparkSession.read.parquet(f"{folder}/events")
     return (stored.groupBy("event_type", "session_date").agg(F.count(F.lit(1)).alias("rows"))
             .select("event_type", C("session_date").cast("date").alias("session_date"), "rows"))
