@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from tickerlake.operators.trades import rolling_trade_stats
+from tickerlake.operators.trades import first_arrivals, rolling_trade_stats
 
 UTC = dt.timezone.utc
 
@@ -50,3 +50,14 @@ def test_rolling_trade_stats_match_brute_force(spark, span_s, bucket_s):
         r = got[tid]
         assert (r.volume, r.trades, r.high, r.low) == (vol, n, hi, lo), tid
         assert r.vwap == pytest.approx(vwap, rel=1e-12), tid
+
+
+def test_first_arrivals_sorts_only_what_it_dealt_out(spark, capsys):
+    t0 = dt.datetime(2025, 3, 3, 2, 0, tzinfo=UTC)
+    rows = [(1, "AAA", t0 + dt.timedelta(seconds=5), 2.0), (1, "AAA", t0, 1.0), (2, "BBB", t0, 3.0)]
+    first = first_arrivals(spark.createDataFrame(rows, "id long, symbol string, received_at timestamp, price double"))
+    assert {(r.id, r.symbol, r.price) for r in first.collect()} == {(1, "AAA", 1.0), (2, "BBB", 3.0)}
+    capsys.readouterr()
+    first.explain()
+    plan = capsys.readouterr().out
+    assert "Sort" not in plan[plan.index("Exchange"):plan.index("Scan")]

@@ -31,13 +31,14 @@ def unique_trades(ticks: DataFrame) -> DataFrame:
 
 
 def first_arrivals(ticks: DataFrame) -> DataFrame:
-    """One row per trade id: the columns of its earliest-received copy (a map-side ``min_by`` aggregate).
+    """One row per trade id: the columns of its earliest-received copy.
 
-    Rows equal in (id, received_at) are copies, so the arrival time alone orders them.
+    Rows equal in (id, received_at) are copies, so the arrival time alone orders
+    them, for each column alike.  Few ids repeat, so trades are dealt out by id
+    first: aggregating before that would sort whole input splits and save nothing.
     """
     cols = [c for c in ticks.columns if c != "id"]
-    g = ticks.groupBy("id").agg(F.min_by(F.struct(*cols), C("received_at")).alias("_t"))
-    return g.select("id", *[C(f"_t.{c}").alias(c) for c in cols])
+    return ticks.repartition("id").groupBy("id").agg(*(F.min_by(c, "received_at").alias(c) for c in cols))
 
 
 def _order_key() -> Column:
