@@ -191,6 +191,20 @@ def test_alert_state_keeps_only_minutes_that_may_change():
     assert len(state.kept["bars"]) == 11
 
 
+def test_rolling_stats_match_windows(spark, ticks, scratch):
+    got = replay(spark, ticks, scratch, TICKS, T.rolling_stats)
+    t = counted(ticks)
+    shifted = [t.assign(window_start=t["time"].dt.floor("min") - pd.Timedelta(minutes=k)) for k in range(5)]
+    t = pd.concat(shifted).assign(value=lambda x: x["price"] * x["volume"])
+    g = t.groupby(["symbol", "window_start"])
+    want = g.agg(trades=("id", "size"), volume=("volume", "sum"), vwap=("value", "sum"), high=("price", "max"), low=("price", "min")).reset_index()
+    want["vwap"] /= want["volume"]
+    want["price_std"] = g["price"].std(ddof=0).to_numpy()
+    assert_same_rows(got.drop("window_end").toPandas(), want, rel=1e-7, abs_=1e-7)
+    parts = spark.read.parquet(f"{scratch}/run/parts")
+    assert parts.groupBy("_batch", "symbol", "start").count().filter("count > 1").isEmpty()
+
+
 def test_only_ids_that_may_return_on_time_are_kept(spark, ticks, scratch):
     replay(spark, ticks, scratch, TICKS, T.activity_runs)
     kept = spark.read.parquet(f"{scratch}/run/ids/{(PARTS - 1) % 2}").toPandas()

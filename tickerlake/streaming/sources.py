@@ -3,14 +3,6 @@
 A table, one Parquet file or a folder of part files, is read as a file stream:
 every file that lands in it becomes input, oldest first.  The stored
 tables keep rows in arrival order, so a stream over them replays the feed.
-
-Trade preparation (``counted_trades``) applies the lateness rule row by row
-(``received_at - time`` over the limit means late), then an event-time
-watermark of the same limit and de-duplication on ``(id, time)``.  Because
-an on-time trade can never be older than the watermark (everything seen
-before it arrived no later than it did), the watermark drops nothing that
-the rule keeps, while it lets Spark evict de-duplication and window state
-older than the limit: state stays bounded.
 """
 
 from __future__ import annotations
@@ -54,13 +46,6 @@ def is_late(limit: str = LATENESS) -> Column:
     return C("received_at") > C("time") + F.expr(f"INTERVAL {limit}")
 
 
-def counted_trades(ticks: DataFrame, limit: str = LATENESS) -> DataFrame:
-    """On-time trades, each id once, with an event-time watermark of ``limit``."""
-    return (ticks.filter(~is_late(limit))
-            .withWatermark("time", limit)
-            .dropDuplicates(["id", "time"]))
-
-
 def market_session_date(ts: Column, offset_hours: int = 7) -> Column:
     """Calendar date of an instant at the market's fixed UTC offset (session-zone independent)."""
     micros = F.unix_micros(ts) + F.lit(offset_hours * 3600 * 1_000_000)

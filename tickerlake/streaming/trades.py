@@ -15,7 +15,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tickerlake.streaming import sinks as S
 from tickerlake.streaming import state as ST
-from tickerlake.streaming.sources import LATENESS, counted_trades, is_late, market_session_date
+from tickerlake.streaming.sources import LATENESS, is_late, market_session_date
 
 C = F.col
 
@@ -78,19 +78,23 @@ def minute_bars(ticks: DataFrame, folder: str, available_now: bool = True,
     return out, report
 
 
-def rolling_stats(ticks: DataFrame, folder: str, size: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
-    """Sliding-window trade count, volume, VWAP, high, low and price deviation per symbol."""
-    trades = counted_trades(ticks)
-    stats = (trades.groupBy("symbol", F.window("time", size, slide).alias("w"))
-             .agg(F.count(F.lit(1)).alias("trades"), F.sum("volume").alias("volume"),
-                  (F.sum(C("price") * C("volume")) / F.sum("volume")).alias("vwap"),
-                  F.max("price").alias("high"), F.min("price").alias("low"),
-                  F.stddev_pop("price").alias("price_std"))
-             .select("symbol", C("w.start").alias("window_start"), C("w.end").alias("window_end"),
-                     "trades", "volume", "vwap", "high", "low", "price_std"))
-    S.run_changelog(stats, f"{folder}/stats", f"{folder}/checkpoint")
-    return S.latest(ticks.sparkSession, f"{folder}/stats", ["symbol", "window_start"]).select(
-        "symbol", "window_start", "window_end", "trades", "volume", "vwap", "high", "low", "price_std")
+def rolling_stats(ticks: DataFrame, folder: str, size: str = "5 minutes", slide: str = "1 minute", part: str = "1 minute") -> DataFrame:
+    """Sliding-window trade count, volume, VWAP, high, low and price deviation per symbol.
+
+    The stream keeps the figures of every ``part``, of which ``size`` and ``slide``
+    are multiples; the view joins them into windows.
+    """
+    parts = trade_parts(ticks, folder, part, trades=F.count("*"), volume=F.sum("volume"), value=F.sum(C("price") * C("volume")),
+                        high=F.max("price"), low=F.min("price"), priced=F.count("price"), mean=F.avg("price"), variance=F.var_pop("price"))
+    windows = parts.repartition("symbol").groupBy("symbol", F.window("start", size, slide).alias("w")).agg(
+        F.sum("trades").alias("trades"), F.sum("volume").alias("volume"), (F.sum("value") / F.sum("volume")).alias("vwap"),
+        F.max("high").alias("high"), F.min("low").alias("low"), F.sum("priced").alias("priced"),
+        (F.sum(C("priced") * C("mean")) / F.sum("priced")).alias("mean"),
+        F.collect_list(F.struct("priced", "mean", "variance")).alias("parts"))
+    squares = F.aggregate("parts", F.lit(0.0), lambda total, p: total + p["priced"] * (
+        p["variance"] + (p["mean"] - C("mean")) * (p["mean"] - C("mean"))))
+    return windows.select("symbol", C("w.start").alias("window_start"), C("w.end").alias("window_end"), "trades", "volume",
+                          "vwap", "high", "low", F.sqrt(squares / C("priced")).alias("price_std"))
 
 
 def market_totals(ticks: DataFrame, folder: str) -> DataFrame:
