@@ -201,6 +201,7 @@ def test_rolling_stats_match_windows(spark, ticks, scratch):
     want["vwap"] /= want["volume"]
     want["price_std"] = g["price"].std(ddof=0).to_numpy()
     assert_same_rows(got.drop("window_end").toPandas(), want, rel=1e-7, abs_=1e-7)
+    assert got.filter("high = low and price_std != 0").isEmpty()
     parts = spark.read.parquet(f"{scratch}/run/parts")
     assert parts.groupBy("_batch", "symbol", "start").count().filter("count > 1").isEmpty()
 

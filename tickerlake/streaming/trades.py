@@ -89,12 +89,13 @@ def rolling_stats(ticks: DataFrame, folder: str, size: str = "5 minutes", slide:
     windows = parts.repartition("symbol").groupBy("symbol", F.window("start", size, slide).alias("w")).agg(
         F.sum("trades").alias("trades"), F.sum("volume").alias("volume"), (F.sum("value") / F.sum("volume")).alias("vwap"),
         F.max("high").alias("high"), F.min("low").alias("low"), F.sum("priced").alias("priced"),
-        (F.sum(C("priced") * C("mean")) / F.sum("priced")).alias("mean"),
+        F.try_divide(F.sum(C("priced") * C("mean")), F.sum("priced")).alias("mean"),
         F.collect_list(F.struct("priced", "mean", "variance")).alias("parts"))
     squares = F.aggregate("parts", F.lit(0.0), lambda total, p: total + p["priced"] * (
         p["variance"] + (p["mean"] - C("mean")) * (p["mean"] - C("mean"))))
     return windows.select("symbol", C("w.start").alias("window_start"), C("w.end").alias("window_end"), "trades", "volume",
-                          "vwap", "high", "low", F.sqrt(squares / C("priced")).alias("price_std"))
+                          "vwap", "high", "low", F.when(C("high") == C("low"), 0.0)
+                          .otherwise(F.sqrt(F.try_divide(squares, C("priced")))).alias("price_std"))
 
 
 def market_totals(ticks: DataFrame, folder: str) -> DataFrame:
