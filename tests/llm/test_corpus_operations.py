@@ -7,6 +7,8 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -15,6 +17,7 @@ from tokenizers import Tokenizer
 
 from tickerlake.llm import decontaminate, exact, jobs, katz, language, licences, near_copies, packing, quality, toxicity, warc
 from tickerlake.llm.components import components
+from tickerlake.session import checkpoint_root
 
 LONG = "long words keep coming " * 20_000
 #: Made-up texts: nulls, empty and very long ones, repeated rows, a repeated id, a missing id, uneven white space.
@@ -218,6 +221,44 @@ def test_pairs_of_rare_words_are_counted(spark):
     assert found[3]["base_score"] == pytest.approx(found[4]["base_score"]) and found[3]["score"] > found[4]["score"] + 3
 
 
+def test_scores_equal_counting_by_hand(spark, monkeypatch):
+    """Made-up texts whose pairs fall into many slots, with rare words, unknown words and an empty text."""
+    monkeypatch.setattr(katz, "FREQUENT", 12)
+    monkeypatch.setattr(katz, "SLOT", 2_000)
+    chance = random.Random(5)
+    texts = [[f"w{int(60 * chance.random() ** 3)}" for _ in range(chance.randrange(40))] for _ in range(60)] + [["new", "w1", "new"], []]
+    taught = [k % 3 > 0 and k < 60 for k in range(len(texts))]
+    token, pair = Counter(), Counter()
+    for words, use in zip(texts, taught, strict=True):
+        if use:
+            token.update([*words, "."])
+            pair.update(zip([".", *words], [*words, "."], strict=True))
+    factors = katz.discounts([sum(n == r for n in pair.values()) for r in range(1, katz.DISCOUNTED + 2)])
+    mass = token.total() + len(token) + 1
+    base = {w: (token[w] + 1) / mass for words in texts for w in [*words, "."]}
+    lowered = {p: factors[min(n, katz.DISCOUNTED + 1)] * n / (token[p[0]] + 1) for p, n in pair.items()}
+    weight = {h: (1 - sum(v for p, v in lowered.items() if p[0] == h)) / (1 - sum(base.get(p[1], (token[p[1]] + 1) / mass) for p in pair if p[0] == h))
+              for h in base}
+    rows = [(k, " ".join(words), use) for k, (words, use) in enumerate(zip(texts, taught, strict=True))]
+    found = katz.score_texts(spark.createDataFrame(rows, "doc_id long, text string, use boolean"), F.col("use")).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        words = [*texts[r["doc_id"]], "."]
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(words), sum(token[w] > 0 for w in words), token.total())
+        assert r["base_score"] == pytest.approx(sum(np.log10(base[w]) for w in words))
+        assert r["score"] == pytest.approx(sum(np.log10(lowered.get((h, w), weight[h] * base[w])) for h, w in zip([".", *words], words, strict=False)))
+
+
+def test_pairs_take_few_bytes(spark):
+    """Chance words: nearly every pair is new, the worst case for what is kept of them."""
+    chance = np.random.default_rng(1)
+    rows = [(k, " ".join(f"w{w}" for w in (20_000 * chance.random(1_000) ** 2).astype(int))) for k in range(400)]
+    known = set(Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet"))
+    assert katz.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)).count() == 400
+    written = set(Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet")) - known
+    assert 0 < sum(f.stat().st_size for f in written) < 3 * 400_000
+
+
 def test_held_out_accuracy(spark, sf001):
     labels = {r["doc_id"]: r for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     langs = {r["doc_id"]: r["lang"] for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang").collect()}
